@@ -9,8 +9,11 @@ from curbwatch.functions.text import full_match
 
 # One comma-separated field: a quoted field (with "" for a quote) that ends at
 # a comma or the end of the line, or else any run of non-comma characters.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# The quoted form is written as an unrolled loop with possessive quantifiers,
+# so the regex engine iterates over runs of text instead of recursing per
+# character (long quoted descriptions would overflow its stack).
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+CSV_FIELD = r'(?:^|,)(' + QUOTED_FIELD + r'(?=,|\z)|[^,]*+)'
 
 # Zero-based positions of the fields used downstream.
 SUMMONS, ISSUE_DATE, CODE, PRECINCT, TIME = 0, 4, 5, 14, 19

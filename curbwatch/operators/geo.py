@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import struct
+import sys
 import zlib
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 
 from curbwatch.functions import geo
 from curbwatch.functions.text import empty_to_null, parse_decimal, trim_white
+from curbwatch.session import ship_module
 
 
 def read_points(map_points: DataFrame) -> DataFrame:
@@ -134,6 +136,7 @@ def render_heatmap(coloured: DataFrame, box: DataFrame, width: int = geo.GRID_WI
     boundary polygon.  Each image holds at most width x height cells (the
     grid bounds it whatever the number of points), so it is rendered in one
     grouped pandas task; several images render in parallel."""
+    ship_module(sys.modules[__name__])
     images = (coloured.withColumn("image_key", F.lit(image_key))
               .groupBy("image_key").applyInPandas(_render_group(width, height), RENDER_SCHEMA))
     return (images.select("image_key", "width", "height", "cells", "image_base64")

@@ -45,3 +45,13 @@ def lake_line_quality(lake_lines: DataFrame) -> DataFrame:
     return (per_line.unionByName(replayed)
             .select("bucket", "issue", F.col("n").cast("long").alias("n"))
             .filter(F.col("n") > 0))
+
+
+def ingest_reject_summary(message_rejects: DataFrame, ticket_validation: DataFrame) -> DataFrame:
+    """Rejected telemetry records and ticket lines per (source, reason)."""
+    drones = (message_rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+              .select(F.lit("drones").alias("source"), "reason", "n"))
+    tickets = (ticket_validation.filter(~F.col("accepted"))
+               .groupBy(F.col("reject_reason").alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+               .select(F.lit("tickets").alias("source"), "reason", "n"))
+    return drones.unionByName(tickets)

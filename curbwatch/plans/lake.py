@@ -133,3 +133,20 @@ def approx_top_codes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     coded = curated(spark, base).filter(F.col("violation_code").isNotNull())
     counts = coded.groupBy("violation_code").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.col("n").desc(), F.col("violation_code").asc()).limit(k)
+
+
+def append_observations(spark: SparkSession, stored_path: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of observation rows into the curated table at `stored_path`.
+
+    Only distinct rows the table does not already hold (all columns, null
+    equal to null) are appended, so merging a batch twice, or batches in any
+    order, leaves the same table.  Returns the table after the merge."""
+    stored = spark.read.parquet(stored_path)
+    fresh = obs.with_event_time(obs.new_observations(batch, stored))
+    fresh.write.mode("append").partitionBy("source").parquet(stored_path)
+    return spark.read.parquet(stored_path).select(*obs.DEDUPE_COLUMNS, "event_ts")
+
+
+def read_positions(position_lines: DataFrame) -> DataFrame:
+    """Type five-column position lines with their declared layout."""
+    return obs.read_positions(position_lines)

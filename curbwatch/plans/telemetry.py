@@ -66,3 +66,12 @@ def weighted_assign(spark: SparkSession, base: str) -> DataFrame:
     """A repeatable code per distinct record, drawn by the code weights."""
     ids = records(spark, base).select("record_id").distinct()
     return distribution.weighted_assign(ids, read_table(spark, base, "violation_codes"))
+
+
+def ingest_reject_summary(spark: SparkSession, base: str) -> DataFrame:
+    """What upstream sends that cannot be loaded, per source and reason."""
+    from curbwatch.operators import quality
+    from curbwatch.operators import tickets as ticket_ops
+    raw = ticket_ops.read_raw_tickets(read_table(spark, base, "ticket_exports"))
+    return quality.ingest_reject_summary(messages.message_rejects(records(spark, base)),
+                                         ticket_ops.validate_tickets(raw))

@@ -72,3 +72,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of `job`."""
     return f"{shared_dir(spark)}/curbwatch/{job}/{uuid.uuid4().hex}"
+
+
+def ship_module(module) -> None:
+    """Serialise the functions of `module` by value when they are sent to
+    Python workers, so pandas UDFs defined in curbwatch run on executors
+    where the package is not installed."""
+    from pyspark import cloudpickle
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass
