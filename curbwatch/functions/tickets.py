@@ -12,8 +12,10 @@ from curbwatch.functions.text import full_match
 # The quoted form is written as an unrolled loop with possessive quantifiers,
 # so the regex engine iterates over runs of text instead of recursing per
 # character (long quoted descriptions would overflow its stack).
+# Every field is matched with the comma before it (the line gets a leading
+# comma), so no match is empty and an empty first field is not skipped.
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
-CSV_FIELD = r'(?:^|,)(' + QUOTED_FIELD + r'(?=,|\z)|[^,]*+)'
+CSV_FIELD = r',(' + QUOTED_FIELD + r'(?=,|\z)|[^,]*+)'
 
 # Zero-based positions of the fields used downstream.
 SUMMONS, ISSUE_DATE, CODE, PRECINCT, TIME = 0, 4, 5, 14, 19
@@ -31,7 +33,7 @@ def unquote(field: Column) -> Column:
 
 def split_csv_line(line: Column) -> Column:
     """All fields of a comma-separated line; empty fields are '' (never null)."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1), unquote)
 
 
 def field(fields: Column, i: int) -> Column:

@@ -137,3 +137,77 @@ def same_rows(df, con, sql: str) -> str | None:
         if a != b:
             return f"{a} != {b}"
     return None
+
+
+def split_csv(line: str) -> list[str]:
+    """Comma-separated fields; a field starting with a quote runs to its
+    closing quote ("" is a quote) when a comma or the end follows; otherwise
+    text is kept as it is."""
+    fields, i, n = [], 0, len(line)
+    while True:
+        j = i
+        if j < n and line[j] == '"':
+            k, buf, closed = j + 1, [], False
+            while k < n:
+                if line[k] == '"':
+                    if k + 1 < n and line[k + 1] == '"':
+                        buf.append('"')
+                        k += 2
+                        continue
+                    closed = True
+                    break
+                buf.append(line[k])
+                k += 1
+            if closed and (k + 1 == n or line[k + 1] == ","):
+                fields.append("".join(buf))
+                i = k + 1
+                if i == n:
+                    return fields
+                i += 1
+                continue
+        end = line.find(",", j)
+        if end < 0:
+            fields.append(line[j:])
+            return fields
+        fields.append(line[j:end])
+        i = end + 1
+
+
+def us_date_to_iso(text):
+    import datetime as dt
+    if text is None or not re.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}", text):
+        return None
+    m, d, y = int(text[:2]), int(text[3:5]), int(text[6:])
+    if y == 0:
+        leap = True
+        ok = 1 <= m <= 12 and 1 <= d <= [31, 29, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][m - 1]
+        return f"{text[6:]}-{text[:2]}-{text[3:5]}" if ok and leap else None
+    try:
+        dt.date(y, m, d)
+    except ValueError:
+        return None
+    return f"{text[6:]}-{text[:2]}-{text[3:5]}"
+
+
+def time_24h(t):
+    if t is None or len(t) != 5 or not re.fullmatch(r"[0-9]{4}", t[:4]):
+        return "00:00:00", False
+    h, mm, s = int(t[:2]), t[2:4], t[4]
+    if h == 12:
+        hour = 12 if s == "P" else 0
+    elif s == "A":
+        hour = h
+    else:
+        hour = (h + 12) % 24
+    return f"{hour:02d}:{mm}:00", True
+
+
+def ticket_reason(fields):
+    if len(fields) < 20 or all(f == "" for f in fields[19:]):
+        return "short_line"
+    p = fields[14]
+    if not re.fullmatch(r"[0-9]+", p) or int(p) >= 2**31:
+        return "bad_precinct"
+    if us_date_to_iso(fields[4]) is None:
+        return "bad_date"
+    return None
