@@ -56,7 +56,11 @@ def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     st = read_state(spark, checkpoint, "sessionWindow")
     if st is None:
         return None
-    v = st.select("value.*").toDF("drone_id", "s", "records", "violations")
+    # The stored aggregation buffers are both named "count": rename them by
+    # position with a struct cast.
+    renamed = ("struct<drone_id:string,s:struct<start:timestamp,end:timestamp>,"
+               "records:bigint,violations:bigint>")
+    v = st.select(F.col("value").cast(renamed).alias("v")).select("v.*")
     return v.select("drone_id", F.col("s.start").alias("session_start"),
                     (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
                     "records", "violations")
