@@ -1,8 +1,8 @@
 """Telemetry records to typed drone messages, rejects and flat observations.
 
 Parsing is narrow (no shuffle) and happens once per record.  The only shuffle
-is the de-duplication on `record_id`, which runs after the projection so it
-moves the small parsed columns rather than the raw payload; broker copies are
+is the de-duplication of broker copies, which runs after the projection so it
+moves the small parsed columns rather than the raw payload; copies are
 identical rows, so parsing before or after de-duplicating gives the same rows.
 """
 
@@ -24,12 +24,19 @@ PARSED_COLUMNS = ["record_id", "received_at", "drone_id", "has_violation", "viol
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add `payload`, `prefix_bytes`, `reason` (null when the payload parses)
-    and the parsed message fields to every record.  No rows are dropped."""
-    d = (records
-         .withColumn("payload", payload_text(F.col("value")))
-         .withColumn("prefix_bytes", prefix_bytes(F.col("value"))))
+    and the parsed message fields to every record.  No rows are dropped.
+
+    The payload is parsed once into a column; the fields derived from it pass
+    through a one-row generator, so a later filter on `reason` or a field
+    stays above the parse instead of being pushed below it (which would make
+    Spark evaluate the JSON parser twice per record)."""
+    d = records.withColumn("payload", payload_text(F.col("value"))) \
+        .withColumn("prefix_bytes", prefix_bytes(F.col("value")))
     ok, msg = parse_json_object(F.col("payload"))
-    d = d.withColumn("_ok", ok).withColumn("_msg", msg)
+    d = d.withColumn("_parsed", F.struct(ok.alias("ok"), msg.alias("msg")))
+    d = d.select(*[c for c in d.columns if c != "_parsed"],
+                 F.inline(F.array(F.struct(F.col("_parsed.ok").alias("_ok"),
+                                           F.col("_parsed.msg").alias("_msg")))))
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))
               .when(F.col("prefix_bytes").isNull(), F.lit(REASON_NO_JSON))
               .when(~F.col("_ok"), F.lit(REASON_BAD_JSON)))
@@ -48,8 +55,10 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per record_id: broker redeliveries repeat whole rows."""
-    return df.dropDuplicates(["record_id"])
+    """One row per record.  Broker redeliveries repeat whole rows, so the
+    copies of a record are identical rows and a whole-row distinct (a hash
+    aggregate with map-side combining) keeps exactly one per record id."""
+    return df.distinct()
 
 
 def strip_payload_prefix(records: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from curbwatch.sources.tables import read_table
 
 
 def points(spark: SparkSession, base: str) -> DataFrame:
-    return ops.read_points(read_table(spark, base, "map_points"))
+    return ops.read_points(read_table(spark, base, "map_points", parallel=True))
 
 
 def clipped(spark: SparkSession, base: str) -> DataFrame:

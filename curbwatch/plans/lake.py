@@ -13,7 +13,7 @@ from curbwatch.sources.tables import read_table
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "lake_lines")
+    return read_table(spark, base, "lake_lines", parallel=True)
 
 
 def curated(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,7 @@ from curbwatch.sources.tables import read_table
 
 def records(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base, "drone_messages")
+    return read_table(spark, base, "drone_messages", parallel=True)
 
 
 def parsed(spark: SparkSession, base: str) -> DataFrame:

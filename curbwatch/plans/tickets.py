@@ -13,7 +13,7 @@ from curbwatch.sources.tables import read_table
 
 def raw_tickets(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    return ops.read_raw_tickets(read_table(spark, base, "ticket_exports"))
+    return ops.read_raw_tickets(read_table(spark, base, "ticket_exports", parallel=True))
 
 
 def _precincts(spark: SparkSession, base: str) -> DataFrame:
@@ -101,6 +101,6 @@ def write_backfill(exports: DataFrame, precincts: DataFrame, out: str) -> dict[s
 def ticket_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Run the backfill into a fresh folder and return the stored ticket rows."""
     use_utc(spark)
-    paths = write_backfill(read_table(spark, base, "ticket_exports"), _precincts(spark, base),
+    paths = write_backfill(read_table(spark, base, "ticket_exports", parallel=True), _precincts(spark, base),
                            run_dir(spark, "ticket_backfill"))
     return spark.read.parquet(paths["rows"]).select(*ops.BACKFILL_COLUMNS)
