@@ -52,3 +52,17 @@ def weighted_assign(ids: DataFrame, codes: DataFrame) -> DataFrame:
     r = broadcast_if_small(ranges)
     joined = points.join(r, (points.bucket == r.bucket) & (points.point >= r.lo) & (points.point < r.hi))
     return joined.select("record_id", "violation_code")
+
+
+def code_weight_drift(code_counts: DataFrame, codes: DataFrame) -> DataFrame:
+    """Observed share of each code next to its share in the weight table.
+
+    Codes missing on either side count 0.  Both inputs are one row per code."""
+    total_n = code_counts.select(F.sum("n")).scalar()
+    total_w = codes.select(F.sum("weight")).scalar()
+    j = code_counts.join(codes.select("violation_code", "weight"), "violation_code", "full_outer")
+    observed = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return j.select("violation_code", observed.alias("n"),
+                    (observed / total_n).alias("observed_share"),
+                    (F.coalesce(F.col("weight"), F.lit(0)) / total_w).alias("expected_share")) \
+        .withColumn("share_diff", F.col("observed_share") - F.col("expected_share"))

@@ -104,3 +104,13 @@ def ticket_backfill(spark: SparkSession, base: str) -> DataFrame:
     paths = write_backfill(read_table(spark, base, "ticket_exports", parallel=True), _precincts(spark, base),
                            run_dir(spark, "ticket_backfill"))
     return spark.read.parquet(paths["rows"]).select(*ops.BACKFILL_COLUMNS)
+
+
+def ticket_time_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per export file: accepted tickets and how many had a violation time of
+    the wrong shape, which the backfill sets to midnight (so they inflate the
+    night-time counts of the reports)."""
+    rows = backfill_rows(spark, base)
+    return (rows.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("accepted"), F.count_if(~F.col("time_valid")).alias("midnight_defaults"))
+            .withColumn("midnight_share", F.col("midnight_defaults") / F.col("accepted")))

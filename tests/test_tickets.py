@@ -144,3 +144,14 @@ def test_backfill_rerun_adds_nothing(spark, odd, tmp_path):
               spark.read.parquet(f"{out}/rejects").count())
     assert first == second
     assert first[0] == first[1]
+
+
+def test_ticket_time_quality(spark, odd):
+    got = {r.source_file: (r.accepted, r.midnight_defaults) for r in plans.ticket_time_quality(spark, odd).collect()}
+    want = collections.defaultdict(lambda: [0, 0])
+    for r in _data_lines(odd):
+        f = ref.split_csv(r["line"])
+        if ref.ticket_reason(f) is None:
+            want[r["source_file"]][0] += 1
+            want[r["source_file"]][1] += 0 if ref.time_24h(f[19])[1] else 1
+    assert got == {k: tuple(v) for k, v in want.items()}
