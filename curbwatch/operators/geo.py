@@ -3,7 +3,7 @@
 The point table is scanned with filters and projections only; the one
 shuffle is the cell count, whose partial aggregation absorbs a hot point
 (a third of all points on one cell costs one partial row per partition).
-Global extremes are scalar subqueries computed once per query, not joins.
+Global extremes are one-row aggregates used as constants, not joins.
 After the count, the data is bounded by the grid (at most 256 x 256 cells)
 whatever the number of points.
 """
@@ -60,12 +60,15 @@ def bounding_box(points: DataFrame) -> DataFrame:
 
 def pixelize(projected: DataFrame, width: int = geo.GRID_WIDTH, height: int = geo.GRID_HEIGHT) -> DataFrame:
     """Cell (px, py) of every projected point on a grid spanning their extent;
-    py grows northwards."""
-    b = projected.select(F.struct(F.min("mx").alias("lo_x"), F.max("mx").alias("hi_x"),
-                                  F.min("my").alias("lo_y"), F.max("my").alias("hi_y"))).scalar()
+    py grows northwards.  The extent is one small aggregate, computed first
+    and then used as constants by the pass that places the points."""
+    b = projected.agg(F.min("mx").alias("lo_x"), F.max("mx").alias("hi_x"),
+                      F.min("my").alias("lo_y"), F.max("my").alias("hi_y")).first()
+    if b is None or b.lo_x is None:
+        return projected.select("point_id", F.lit(0).alias("px"), F.lit(0).alias("py")).filter(F.lit(False))
     return projected.select("point_id",
-                            geo.cell_index(F.col("mx"), b.lo_x, b.hi_x, width).alias("px"),
-                            geo.cell_index(F.col("my"), b.lo_y, b.hi_y, height).alias("py"))
+                            geo.cell_index(F.col("mx"), F.lit(b.lo_x), F.lit(b.hi_x), width).alias("px"),
+                            geo.cell_index(F.col("my"), F.lit(b.lo_y), F.lit(b.hi_y), height).alias("py"))
 
 
 def pixel_weights(pixels: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.payload import code_number, parse_json_object, payload_text, prefix_bytes
+from curbwatch.operators.pinning import pin_columns
 
 REASON_NULL_VALUE = "null_value"
 REASON_NO_JSON = "no_json"
@@ -26,17 +27,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Add `payload`, `prefix_bytes`, `reason` (null when the payload parses)
     and the parsed message fields to every record.  No rows are dropped.
 
-    The payload is parsed once into a column; the fields derived from it pass
-    through a one-row generator, so a later filter on `reason` or a field
-    stays above the parse instead of being pushed below it (which would make
-    Spark evaluate the JSON parser twice per record)."""
+    The parse result is pinned (see `pin_columns`), so a later filter on
+    `reason` or a field does not make Spark run the JSON parser twice."""
     d = records.withColumn("payload", payload_text(F.col("value"))) \
         .withColumn("prefix_bytes", prefix_bytes(F.col("value")))
     ok, msg = parse_json_object(F.col("payload"))
-    d = d.withColumn("_parsed", F.struct(ok.alias("ok"), msg.alias("msg")))
-    d = d.select(*[c for c in d.columns if c != "_parsed"],
-                 F.inline(F.array(F.struct(F.col("_parsed.ok").alias("_ok"),
-                                           F.col("_parsed.msg").alias("_msg")))))
+    d = pin_columns(d.withColumn("_ok", ok).withColumn("_msg", msg), ["_ok", "_msg"])
     reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL_VALUE))
               .when(F.col("prefix_bytes").isNull(), F.lit(REASON_NO_JSON))
               .when(~F.col("_ok"), F.lit(REASON_BAD_JSON)))

@@ -15,6 +15,7 @@ from curbwatch.functions import tickets as tf
 from curbwatch.functions.payload import code_number
 from curbwatch.operators.joins import broadcast_if_small
 from curbwatch.operators.messages import observation_line
+from curbwatch.operators.pinning import pin_columns
 
 REASON_SHORT_LINE = "short_line"
 REASON_BAD_PRECINCT = "bad_precinct"
@@ -24,9 +25,9 @@ REASON_BAD_DATE = "bad_date"
 def read_raw_tickets(exports: DataFrame) -> DataFrame:
     """Data lines (line 1 of each file is its header) split into their fields."""
     fields = tf.split_csv_line(F.col("line"))
-    return (exports.filter(F.col("line_no") > 1)
-            .select("line_id", "source_file", "line_no", "line", fields.alias("fields"))
-            .withColumn("n_fields", F.size("fields")))
+    split = (exports.filter(F.col("line_no") > 1)
+             .select("line_id", "source_file", "line_no", "line", fields.alias("fields")))
+    return pin_columns(split, ["fields"]).withColumn("n_fields", F.size("fields"))
 
 
 def extract_ticket_fields(raw: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def top_codes_per_precinct(rows: DataFrame, k: int = 3) -> DataFrame:
     window only sees one row per (precinct, code)."""
     from pyspark.sql import Window
     counts = (rows.filter(F.col("violation_code").isNotNull())
-              .dropDuplicates(["line"])
+              .select("line", "precinct", "violation_code").distinct()
               .groupBy("precinct", "violation_code").agg(F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("precinct").orderBy(F.col("n").desc(), F.col("violation_code").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))

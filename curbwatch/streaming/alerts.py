@@ -73,11 +73,17 @@ def _first_envelope(horizon_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if not state.exists:
-            yield pdf.loc[[pdf["record_id"].idxmin()], cols]
+        best, latest = None, None
+        for pdf in batches:
+            # keep only the running best row: a key is never gathered whole
+            row = pdf.loc[[pdf["record_id"].idxmin()], cols]
+            if best is None or row["record_id"].iloc[0] < best["record_id"].iloc[0]:
+                best = row
+            top = pd.Timestamp(pdf["received_at"].max())
+            latest = top if latest is None or top > latest else latest
+        if best is not None and not state.exists:
+            yield best
             state.update((True,))
-            latest = pd.Timestamp(pdf["received_at"].max())
             state.setTimeoutTimestamp(int(latest.value // 1_000_000) + horizon_ms)
     return first
 
