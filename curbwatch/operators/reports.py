@@ -159,3 +159,9 @@ def report_suite(summary: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("source", "report", "bucket", F.col("n").cast("long").alias("n"))
+
+
+def preview(report: DataFrame, order: list[str], n: int = 20) -> DataFrame:
+    """The first n rows of a report in key order, for a console or a chart;
+    the report itself always has every row."""
+    return report.orderBy(*order).limit(n)

@@ -76,3 +76,20 @@ def read_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame
     if found is None:
         return None
     return spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
+
+
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                         starting_offsets: str = "earliest") -> DataFrame:
+    """The telemetry topic read directly from Kafka, in the record layout.
+
+    A record is identified by its partition and offset; `record_id` packs the
+    two (offset in the high bits, partition in the low 10 bits) so jobs keyed
+    by record id work unchanged.  Needs the Spark Kafka connector."""
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", bootstrap_servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return raw.select((F.col("offset") * 1024 + F.col("partition")).alias("record_id"),
+                      F.col("topic"), F.col("partition").alias("topic_partition"),
+                      F.col("timestamp").alias("received_at"), F.col("value"))
