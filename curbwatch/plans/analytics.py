@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.geo import strictly_inside
 from curbwatch.operators import clustering, forecast
 from curbwatch.plans.lake import curated
+from curbwatch.session import shared_dir
 
 
 def violation_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
@@ -22,6 +23,7 @@ def violation_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
 def violation_volume_forecast(spark: SparkSession, base: str, weeks: int = 4) -> DataFrame:
     """Hourly violation counts of each dataset for the week after its latest
     hour of data, from hour-of-week averages of the preceding weeks."""
+    shared_dir(spark)
     c = curated(spark, base).filter(F.col("violation_id").isNotNull())
     counts = forecast.hourly_counts(c).checkpoint(eager=True)
     return forecast.forecast_week(counts, forecast.anchor_hours(counts), weeks=weeks)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.operators import clustering
 from curbwatch.operators import geo as ops
+from curbwatch.session import shared_dir
 from curbwatch.sources.tables import read_table
 
 
@@ -77,11 +78,13 @@ def heatmap_render(spark: SparkSession, base: str) -> DataFrame:
     """The 256 x 256 heat map as base64 PNG with its boundary polygon.
     The small cell table is checkpointed so the points are scanned once for
     the cells; the boundary needs its own pass over the clipped points."""
+    shared_dir(spark)
     cells = ops.heatmap_pixels(weights(spark, base).checkpoint(eager=True))
     return ops.render_heatmap(cells, bounding_box(spark, base))
 
 
 def pixel_clusters(spark: SparkSession, base: str) -> DataFrame:
+    shared_dir(spark)
     return clustering.pixel_clusters(weights(spark, base))
 
 

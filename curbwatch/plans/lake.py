@@ -113,11 +113,12 @@ def report_suite(spark: SparkSession, base: str) -> DataFrame:
     The lake is typed, de-duplicated and rolled up once into the small
     `observation_summary`, which is checkpointed to the shared folder; every
     report is a roll-up of it.  The reports are saved ordered by their key."""
+    out = f"{run_dir(spark, 'report_suite')}/reports"
     summary = reports.observation_summary(curated(spark, base)).checkpoint(eager=True)
     suite = reports.report_suite(summary)
     order = F.array_position(F.array(*[F.lit(r) for r in reports.REPORT_ORDER]), F.col("report"))
     (suite.orderBy("source", order, "bucket").coalesce(1)
-     .write.mode("overwrite").parquet(f"{run_dir(spark, 'report_suite')}/reports"))
+     .write.mode("overwrite").parquet(out))
     return suite
 
 

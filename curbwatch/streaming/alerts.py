@@ -14,6 +14,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from curbwatch.functions.payload import epoch_millis_text
 from curbwatch.operators import alerts as ops
 from curbwatch.operators import messages
+from curbwatch.operators.joins import broadcast_if_small
 from curbwatch.session import ship_module
 from curbwatch.streaming.common import idempotent_batch_write, message_stream, run
 
@@ -131,12 +132,19 @@ def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint:
     alerts = spark.readStream.schema(OUTBOX_SCHEMA).parquet(outbox)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        seen = ops.first_seen(batch)
-        held = _read_or_none(spark, inbox)
-        if held is not None:
-            earlier = held.filter(F.col("batch_id") < batch_id).select("body")
-            seen = seen.join(earlier, "body", "left_anti")
-        idempotent_batch_write(seen, inbox, batch_id)
+        seen = ops.first_seen(batch).persist()
+        try:
+            new = seen
+            held = _read_or_none(spark, inbox)
+            if held is not None:
+                # only inbox rows whose body is in this refresh can matter: a
+                # semi-join against the (size-checked) refresh bodies first
+                earlier = (held.filter(F.col("batch_id") < batch_id).select("body")
+                           .join(broadcast_if_small(seen.select("body")), "body", "left_semi"))
+                new = seen.join(earlier, "body", "left_anti")
+            idempotent_batch_write(new, inbox, batch_id)
+        finally:
+            seen.unpersist()
 
     return run(alerts.writeStream.foreachBatch(merge), checkpoint, trigger or INBOX_REFRESH)
 

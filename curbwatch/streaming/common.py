@@ -48,15 +48,19 @@ def run(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None)
 
 
 def idempotent_batch_write(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                           fmt: str = "parquet") -> None:
+                           fmt: str = "parquet", spread_by: str | None = None) -> None:
     """Write one micro-batch so that a replay of the same batch id replaces
     its earlier output instead of adding to it: the batch id is the innermost
     partition and partitions are overwritten dynamically.
 
-    Rows are clustered by their output partition first, so each partition of
-    the table gets a few files instead of one per task."""
+    With `partition_by`, rows are range-partitioned on the partition columns
+    (then `spread_by`) first: each output partition gets a few files instead
+    of one per task, while a partition holding most of the batch (one busy
+    hour) is still split over many tasks."""
     if partition_by:
-        df = df.repartition(*partition_by)
+        keys = partition_by + ([spread_by] if spread_by else [])
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, *keys)
     (df.withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*((partition_by or []) + ["batch_id"]))

@@ -39,7 +39,7 @@ def stream_ingest(spark: SparkSession, source: str, lake: str, quarantine: str,
         try:
             ok = batch.filter(F.col("reason").isNull())
             flat = receipt_hour_parts(messages.flatten_messages(ok))
-            idempotent_batch_write(flat, lake, batch_id, LAKE_PARTITIONS)
+            idempotent_batch_write(flat, lake, batch_id, LAKE_PARTITIONS, spread_by="record_id")
             idempotent_batch_write(batch.filter(F.col("reason").isNotNull())
                                    .select("record_id", "received_at", "reason"), quarantine, batch_id)
         finally:
