@@ -95,9 +95,13 @@ def boundary_as_wkt(box: DataFrame) -> DataFrame:
                                        F.col("max_x"), F.col("max_y")).alias("wkt"))
 
 
-def colour(intensity: int) -> tuple[int, int, int, int]:
-    """RGBA of an occupied cell: yellow for the lightest, red for the heaviest."""
-    return 255, 255 - intensity, 0, 96 + (intensity * 159) // 255
+def colorize(cells: DataFrame) -> DataFrame:
+    """RGBA colour of each occupied cell from its 0..255 intensity: yellow for
+    the lightest cells through red for the heaviest, more opaque as it heats."""
+    i = F.col("intensity")
+    return cells.select("px", "py", "weight", "intensity",
+                        F.lit(255).alias("red"), (F.lit(255) - i).alias("green"), F.lit(0).alias("blue"),
+                        (F.lit(96) + F.floor(i * 159 / 255)).cast("int").alias("alpha"))
 
 
 def encode_png(rgba: bytes, width: int, height: int) -> bytes:
@@ -123,10 +127,10 @@ RENDER_SCHEMA = T.StructType([
 def _render_group(width: int, height: int):
     def render(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         buf = bytearray(width * height * 4)
-        for px, py, intensity in zip(cells["px"], cells["py"], cells["intensity"]):
-            row = height - 1 - int(py)
-            o = (row * width + int(px)) * 4
-            buf[o:o + 4] = bytes(colour(int(intensity)))
+        for px, py, r, g, b, a in zip(cells["px"], cells["py"], cells["red"], cells["green"],
+                                      cells["blue"], cells["alpha"]):
+            o = ((height - 1 - int(py)) * width + int(px)) * 4
+            buf[o:o + 4] = bytes((int(r), int(g), int(b), int(a)))
         png = base64.b64encode(encode_png(bytes(buf), width, height)).decode("ascii")
         return pd.DataFrame({"image_key": [key[0]], "width": [width], "height": [height],
                              "cells": [len(cells)], "image_base64": [png]})
@@ -135,12 +139,14 @@ def _render_group(width: int, height: int):
 
 def render_heatmap(coloured: DataFrame, box: DataFrame, width: int = geo.GRID_WIDTH,
                    height: int = geo.GRID_HEIGHT, image_key: str = "heatmap") -> DataFrame:
-    """One PNG per image key from the coloured cells, base64 encoded, with the
-    boundary polygon.  Each image holds at most width x height cells (the
-    grid bounds it whatever the number of points), so it is rendered in one
-    grouped pandas task; several images render in parallel."""
+    """One PNG per image key from the coloured cells (see `colorize`), base64
+    encoded, with the boundary polygon.  Each image holds at most width x
+    height cells (the grid bounds it whatever the number of points), so it is
+    packed in one grouped pandas task; several images render in parallel.
+    Rows grow northwards in the grid and are flipped for the image."""
     ship_module(sys.modules[__name__])
-    images = (coloured.withColumn("image_key", F.lit(image_key))
+    cells = coloured.select("px", "py", "red", "green", "blue", "alpha")
+    images = (cells.withColumn("image_key", F.lit(image_key))
               .groupBy("image_key").applyInPandas(_render_group(width, height), RENDER_SCHEMA))
     return (images.select("image_key", "width", "height", "cells", "image_base64")
             .withColumn("boundary_wkt", boundary_as_wkt(box).select("wkt").scalar()))

@@ -79,7 +79,7 @@ def heatmap_render(spark: SparkSession, base: str) -> DataFrame:
     The small cell table is checkpointed so the points are scanned once for
     the cells; the boundary needs its own pass over the clipped points."""
     shared_dir(spark)
-    cells = ops.heatmap_pixels(weights(spark, base).checkpoint(eager=True))
+    cells = ops.colorize(ops.heatmap_pixels(weights(spark, base).checkpoint(eager=True)))
     return ops.render_heatmap(cells, bounding_box(spark, base))
 
 
@@ -101,7 +101,7 @@ def sql_views(spark: SparkSession, base: str) -> DataFrame:
     px.createOrReplaceTempView("pixels")
     spark.sql("SELECT px, py, count(*) AS weight FROM pixels GROUP BY px, py") \
         .createOrReplaceTempView("pixelaggregates")
-    cells = ops.heatmap_pixels(spark.table("pixelaggregates"))
+    cells = ops.colorize(ops.heatmap_pixels(spark.table("pixelaggregates")))
     ops.render_heatmap(cells, spark.table("boundtable")).createOrReplaceTempView("images")
     ops.points_as_wkt(c).createOrReplaceTempView("wktpoint")
     return spark.sql(" UNION ALL ".join(

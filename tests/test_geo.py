@@ -105,12 +105,14 @@ def test_render_decodes_to_the_cells(spark, odd):
     img = plans.heatmap_render(spark, odd).first()
     w, h, rgba = ops.decode_png(base64.b64decode(img.image_base64))
     assert (w, h) == (256, 256)
-    cells = {(r.px, r.py): r.intensity for r in plans.heatmap_pixels(spark, odd).collect()}
+    cells = {(r.px, r.py): bytes((r.red, r.green, r.blue, r.alpha))
+             for r in ops.colorize(plans.heatmap_pixels(spark, odd)).collect()}
     for py in range(256):
         for px in range(256):
             o = ((255 - py) * 256 + px) * 4
-            want = bytes(ops.colour(cells[(px, py)])) if (px, py) in cells else b"\x00\x00\x00\x00"
-            assert rgba[o:o + 4] == want
+            assert rgba[o:o + 4] == cells.get((px, py), b"\x00\x00\x00\x00")
+    colours = {v for v in cells.values()}
+    assert (255, 0, 0, 255) in {tuple(c) for c in colours}
     assert img.boundary_wkt == plans.boundary_as_wkt(spark, odd).first().wkt
 
 
