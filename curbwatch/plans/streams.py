@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbwatch.session import run_dir, use_utc
 from curbwatch.sources.tables import read_table, table_path
 from curbwatch.streaming import alerts, ingest, windows
+from curbwatch.streaming.common import message_stream
 
 
 def message_log(base: str) -> str:
@@ -22,6 +23,18 @@ def message_log(base: str) -> str:
     return table_path(base, "drone_messages") + "*"
 
 
+def log_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The telemetry log as a record stream.  When the log is so small that a
+    scan gives fewer partitions than half the cores (one row group cannot be
+    split), the stream is spread round-robin so parsing runs in parallel;
+    a large log streams as it is read."""
+    stream = message_stream(spark, message_log(base))
+    cores = spark.sparkContext.defaultParallelism
+    if spark.read.parquet(table_path(base, "drone_messages")).rdd.getNumPartitions() < cores * 0.5:
+        stream = stream.repartition(cores)
+    return stream
+
+
 def _prepare(spark: SparkSession, job: str) -> str:
     use_utc(spark)
     return run_dir(spark, job)
@@ -29,13 +42,13 @@ def _prepare(spark: SparkSession, job: str) -> str:
 
 def read_message_stream(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "read_message_stream")
-    ingest.read_message_stream(spark, message_log(base), f"{d}/records", f"{d}/checkpoint")
+    ingest.read_message_stream(spark, log_stream(spark, base), f"{d}/records", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/records")
 
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_ingest")
-    ingest.stream_ingest(spark, message_log(base), f"{d}/lake", f"{d}/quarantine", f"{d}/checkpoint")
+    ingest.stream_ingest(spark, log_stream(spark, base), f"{d}/lake", f"{d}/quarantine", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/lake").select(
         "drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude",
         "year", "month", "day", "hour")
@@ -43,7 +56,7 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def write_split_tables(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "write_split_tables")
-    ingest.write_split_tables(spark, message_log(base), f"{d}/positions", f"{d}/violations",
+    ingest.write_split_tables(spark, log_stream(spark, base), f"{d}/positions", f"{d}/violations",
                               f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/violations").select("record_id", "violation_id", "image_id",
                                                         "violation_code")
@@ -51,26 +64,26 @@ def write_split_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_late_arrivals")
-    ingest.stream_late_arrivals(spark, message_log(base), f"{d}/late", f"{d}/checkpoint")
+    ingest.stream_late_arrivals(spark, log_stream(spark, base), f"{d}/late", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/late")
 
 
 def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_alerts")
-    alerts.stream_alerts(spark, message_log(base), f"{d}/outbox", f"{d}/checkpoint")
+    alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/checkpoint")
     return spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(f"{d}/outbox")
 
 
 def stream_dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_dedupe_alerts")
-    alerts.stream_dedupe_alerts(spark, message_log(base), f"{d}/alerts", f"{d}/checkpoint")
+    alerts.stream_dedupe_alerts(spark, log_stream(spark, base), f"{d}/alerts", f"{d}/checkpoint")
     return spark.read.schema(alerts.DEDUP_OUT).parquet(f"{d}/alerts")
 
 
 def stream_alert_inbox(spark: SparkSession, base: str) -> DataFrame:
     """Outbox stream, then the inbox stream reading it; returns the open inbox."""
     d = _prepare(spark, "stream_alert_inbox")
-    alerts.stream_alerts(spark, message_log(base), f"{d}/outbox", f"{d}/outbox-checkpoint")
+    alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/outbox-checkpoint")
     alerts.stream_alert_inbox(spark, f"{d}/outbox", f"{d}/inbox", f"{d}/inbox-checkpoint",
                               trigger={"availableNow": True})
     return alerts.open_alerts(spark, f"{d}/inbox", read_table(spark, base, "alert_dismissals"))
@@ -84,7 +97,7 @@ def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Closed hourly windows from the sink plus the windows still open at the
     end of the log (read from the query state), so every record is counted."""
     d = _prepare(spark, "stream_violation_counts_hourly")
-    windows.stream_violation_counts_hourly(spark, message_log(base), f"{d}/counts", f"{d}/checkpoint")
+    windows.stream_violation_counts_hourly(spark, log_stream(spark, base), f"{d}/counts", f"{d}/checkpoint")
     emitted = spark.read.parquet(f"{d}/counts")
     return _with_open(emitted, windows.open_hourly_counts(spark, f"{d}/checkpoint")) \
         .select("window_start", "window_end", "violation_code", F.col("n").cast("long"))
@@ -93,7 +106,7 @@ def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Closed sessions from the sink plus the sessions still open at the end."""
     d = _prepare(spark, "stream_drone_sessions")
-    windows.stream_drone_sessions(spark, message_log(base), f"{d}/sessions", f"{d}/checkpoint")
+    windows.stream_drone_sessions(spark, log_stream(spark, base), f"{d}/sessions", f"{d}/checkpoint")
     emitted = spark.read.parquet(f"{d}/sessions")
     return _with_open(emitted, windows.open_sessions(spark, f"{d}/checkpoint")) \
         .select("drone_id", "session_start", "session_end", F.col("records").cast("long"),
@@ -102,6 +115,6 @@ def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def fleet_last_position(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "fleet_last_position")
-    windows.fleet_last_position(spark, message_log(base), f"{d}/fleet", f"{d}/checkpoint")
+    windows.fleet_last_position(spark, log_stream(spark, base), f"{d}/fleet", f"{d}/checkpoint")
     return windows.current_fleet(spark, f"{d}/fleet").select(
         "drone_id", "record_id", "received_at", "date", "latitude", "longitude")

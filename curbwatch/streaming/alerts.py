@@ -16,7 +16,7 @@ from curbwatch.operators import alerts as ops
 from curbwatch.operators import messages
 from curbwatch.operators.joins import broadcast_if_small
 from curbwatch.session import ship_module
-from curbwatch.streaming.common import idempotent_batch_write, message_stream, run
+from curbwatch.streaming.common import idempotent_batch_write, record_stream, run
 
 # Repeated deliveries of an alert are suppressed within this span of receipt time.
 SUPPRESSION_HORIZON = "5 minutes"
@@ -33,7 +33,7 @@ OUTBOX_SCHEMA = T.StructType([
 
 def envelope_stream(spark: SparkSession, source: str, codes=ops.URGENT_CODES) -> DataFrame:
     """Queue envelopes of urgent records, one per record as it arrives."""
-    d = messages.decode_records(message_stream(spark, source))
+    d = messages.decode_records(record_stream(spark, source))
     urgent = d.filter(F.col("reason").isNull() & F.col("violation_code").isin(list(codes)))
     ms = epoch_millis_text(F.col("received_at"))
     return urgent.select("record_id", ms.alias("group_id"), ms.alias("dedup_id"),

@@ -26,6 +26,15 @@ def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
+def record_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
+    """`source` as a record stream: a path is read with `message_stream`; a
+    streaming DataFrame in the record layout (from Kafka, or spread over more
+    partitions) is used as it is."""
+    if isinstance(source, DataFrame):
+        return source
+    return message_stream(spark, source, max_files_per_trigger)
+
+
 def distinct_records(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """One row per record id.  Broker copies repeat the whole row, receipt
     time included, so de-duplication state for a record is dropped once the

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import messages
-from curbwatch.streaming.common import (distinct_records, idempotent_batch_write, message_stream, run)
+from curbwatch.streaming.common import distinct_records, idempotent_batch_write, record_stream, run
 
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -20,7 +20,7 @@ def receipt_hour_parts(df: DataFrame) -> DataFrame:
 def read_message_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         trigger: dict | None = None):
     """Copy each distinct record once into `sink` (exactly-once file sink)."""
-    s = distinct_records(message_stream(spark, source)).select(
+    s = distinct_records(record_stream(spark, source)).select(
         "record_id", "topic_partition", "received_at", "value")
     return run(s.writeStream.format("parquet").option("path", sink).outputMode("append"),
                checkpoint, trigger)
@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, source: str, lake: str, quarantine: str,
     observations appended to `lake`, partitioned by the UTC year, month, day
     and hour of receipt; the others go to `quarantine` with their reason.
     Both writes are idempotent per micro-batch."""
-    decoded = messages.decode_records(distinct_records(message_stream(spark, source, max_files_per_trigger)))
+    decoded = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -53,7 +53,7 @@ def write_split_tables(spark: SparkSession, source: str, positions: str, violati
                        max_files_per_trigger: int | None = None):
     """Every parsed record to the positions table and every violation detail
     to the violations table; each micro-batch writes both exactly once."""
-    decoded = messages.decode_records(distinct_records(message_stream(spark, source, max_files_per_trigger)))
+    decoded = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ok = batch.filter(F.col("reason").isNull()).persist()
@@ -71,7 +71,7 @@ def stream_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint
     """Append to `sink` every record received more than `threshold_seconds`
     after its capture time (payload date read as UTC)."""
     from curbwatch.operators.activity import delivery_lag_seconds
-    parsed = messages.decode_records(distinct_records(message_stream(spark, source))) \
+    parsed = messages.decode_records(distinct_records(record_stream(spark, source))) \
         .filter(F.col("reason").isNull())
     late = delivery_lag_seconds(parsed).filter(F.col("lag_seconds") > threshold_seconds)
     return run(late.select("record_id", "drone_id", "event_ts", "received_at", "lag_seconds")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import messages
-from curbwatch.streaming.common import (distinct_records, idempotent_batch_write, message_stream,
-                                        read_state, run)
+from curbwatch.streaming.common import (distinct_records, idempotent_batch_write, read_state,
+                                        record_stream, run)
 
 WINDOW_ALLOWANCE = "10 minutes"
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -17,7 +17,7 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 def parsed_stream(spark: SparkSession, source: str, allowance: str = WINDOW_ALLOWANCE,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct parsed records; the watermark on receipt time trails by `allowance`."""
-    d = messages.decode_records(distinct_records(message_stream(spark, source, max_files_per_trigger),
+    d = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger),
                                                  allowance))
     return d.filter(F.col("reason").isNull())
 

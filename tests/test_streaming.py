@@ -179,3 +179,18 @@ def test_read_stream_and_late_arrivals(spark, odd, tmp_path):
     parsed = messages.parse_messages(read_table(spark, odd, "drone_messages"))
     batch = delivery_lag_seconds(parsed).filter(F.col("lag_seconds") > 3600)
     assert _rows(spark.read.parquet(late), ["record_id", "lag_seconds"]) == _rows(batch, ["record_id", "lag_seconds"])
+
+
+def test_bounded_runs_over_a_spread_log(spark, small):
+    """The plan functions spread a small log over the cores; results still
+    equal the batch jobs."""
+    from curbwatch.plans import streams
+    records = read_table(spark, small, "drone_messages")
+    env = alert_ops.alert_envelopes(records)
+    cols = ["group_id", "dedup_id", "body", "received_at"]
+    assert _rows(streams.stream_alerts(spark, small), cols) == _rows(alert_ops.distinct_alerts(env), cols)
+    assert _rows(streams.stream_dedupe_alerts(spark, small), ["dedup_id", "record_id"]) == \
+        _rows(alert_ops.one_per_millisecond(env), ["dedup_id", "record_id"])
+    flat_cols = ["drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude"]
+    assert _rows(streams.stream_ingest(spark, small), flat_cols) == \
+        _rows(messages.flatten_messages(messages.parse_messages(records)), flat_cols)
