@@ -129,3 +129,27 @@ def alerts_per_drone_day(alerts: DataFrame) -> DataFrame:
     a = with_body_fields(alerts.select("body", "received_at"))
     return (a.groupBy("drone_id", F.to_date("received_at").alias("day"))
             .agg(F.count_distinct("body").alias("alerts")))
+
+
+def alert_backlog_daily(alerts: DataFrame, dismissals: DataFrame) -> DataFrame:
+    """Per UTC day: alerts opened (first arrival), alerts closed (first
+    dismissal after arrival) and alerts still open at the end of the day.
+
+    An alert is open from its first arrival until its first dismissal; one
+    dismissed before it ever arrived never opens.  Daily opened and closed
+    counts are aggregated first; the running total runs over the day grid,
+    one row per day of the span, which grows with time and not with data."""
+    d = dismissals.groupBy("body").agg(F.min("dismissed_at").alias("closed_at"))
+    spans = (first_seen(alerts).join(d, "body", "left")
+             .filter(F.col("closed_at").isNull() | (F.col("closed_at") > F.col("first_seen"))))
+    opened = spans.groupBy(F.to_date("first_seen").alias("day")).agg(F.count(F.lit(1)).alias("opened"))
+    closed = (spans.filter(F.col("closed_at").isNotNull())
+              .groupBy(F.to_date("closed_at").alias("day")).agg(F.count(F.lit(1)).alias("closed")))
+    events = opened.join(closed, "day", "full_outer")
+    days = events.agg(F.min("day").alias("lo"), F.max("day").alias("hi")) \
+        .select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    daily = (days.join(events, "day", "left")
+             .select("day", F.coalesce("opened", F.lit(0)).cast("long").alias("opened"),
+                     F.coalesce("closed", F.lit(0)).cast("long").alias("closed")))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(running).cast("long"))

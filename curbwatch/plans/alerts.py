@@ -53,3 +53,8 @@ def alert_response_times(spark: SparkSession, base: str) -> DataFrame:
 
 def alerts_per_drone_day(spark: SparkSession, base: str) -> DataFrame:
     return ops.alerts_per_drone_day(alert_rows(spark, base))
+
+
+def alert_backlog_daily(spark: SparkSession, base: str) -> DataFrame:
+    """How the operators' backlog of open urgent alerts moves day by day."""
+    return ops.alert_backlog_daily(alert_rows(spark, base), dismissals(spark, base))

@@ -106,3 +106,24 @@ def test_alert_details(spark, odd):
         d = m["date"]
         assert got[body] == (m["drone_id"], None if d is None else d[:10],
                              None if d is None else d[11:19], m["latitude"], m["longitude"])
+
+
+def test_alert_backlog_daily(spark, odd):
+    urgent = _urgent(odd)
+    first = {}
+    for t, body in urgent.values():
+        first[body] = min(first.get(body, t), t)
+    closed = {}
+    for d in ref.table(odd, "alert_dismissals"):
+        t = d["dismissed_at"].replace(tzinfo=None)
+        closed[d["body"]] = min(closed.get(d["body"], t), t)
+    spans = [(f, closed.get(b)) for b, f in first.items() if closed.get(b) is None or closed[b] > f]
+    got = {r.day: (r.opened, r.closed, r.open_at_end) for r in plans.alert_backlog_daily(spark, odd).collect()}
+    day = min(got)
+    while day <= max(got):
+        end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+        opened = sum(1 for f, _ in spans if f.date() == day)
+        shut = sum(1 for _, c in spans if c is not None and c.date() == day)
+        still = sum(1 for f, c in spans if f < end and (c is None or c >= end))
+        assert got[day] == (opened, shut, still), day
+        day += dt.timedelta(days=1)
