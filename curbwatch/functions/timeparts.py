@@ -27,10 +27,13 @@ HOURS_IN_DAY_TIME = 14
 HOURS_IN_NIGHT_TIME = 10
 
 
-def parse_event_time(date: Column) -> Column:
-    """Wall-clock timestamp of the date text, null when it is not a valid date-time."""
-    return F.when(full_match(date, EVENT_TIME_SHAPE),
-                  F.try_to_timestamp(date, F.lit(EVENT_TIME_FORMAT)))
+def parse_event_time(date: Column, require_seconds: bool = False) -> Column:
+    """Wall-clock timestamp of the date text, null when it is not a valid date-time.
+
+    Senders drop ':ss' when the seconds are zero, so seconds are optional;
+    `require_seconds=True` keeps the stricter pattern that loses those rows."""
+    shape = EVENT_TIME_SHAPE.replace("(?::[0-9]{2})?", ":[0-9]{2}") if require_seconds else EVENT_TIME_SHAPE
+    return F.when(full_match(date, shape), F.try_to_timestamp(date, F.lit(EVENT_TIME_FORMAT)))
 
 
 def iso_weekday(ts: Column) -> Column:

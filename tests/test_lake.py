@@ -54,6 +54,14 @@ def test_event_time_rule(spark):
     assert got == {d: ref.event_time(d) for d in dates}
 
 
+def test_event_time_can_require_seconds(spark):
+    from curbwatch.functions.timeparts import parse_event_time
+    # made-up dates with and without seconds
+    df = spark.createDataFrame([("2020-02-03T10:15",), ("2020-02-03T10:15:07",)], "d string")
+    got = [r.t for r in df.select(parse_event_time(F.col("d"), require_seconds=True).alias("t")).collect()]
+    assert got[0] is None and got[1] is not None
+
+
 def test_labels(spark):
     # made-up timestamps: Friday, Saturday, Sunday, the day-time edges and a null
     rows = [("2020-02-07T12:00:00",), ("2020-02-08T12:00:00",), ("2020-02-09T12:00:00",),
