@@ -15,36 +15,36 @@ ISSUES = ["trailing_cr", "field_count", "bad_code", "no_coordinates", "unparsed_
 def lake_line_quality(lake_lines: DataFrame) -> DataFrame:
     """Lines with each kind of defect per bucket.
 
-    Per-line issues are flags summed in one aggregate.  'replayed' needs the
-    other lines with the same text: a second aggregate on (bucket, text) keeps
-    the least and greatest object key and the line count, so a text seen in
-    two objects counts all its lines without collecting the objects anywhere.
-    """
-    text = strip_one_cr(F.col("line"))
-    fields = F.split(text, ";", -1)
+    One scan and one aggregate on (bucket, line text): every issue except the
+    trailing carriage return depends on the text alone, and a text is
+    'replayed' when its least and greatest object keys differ, so each group
+    carries its line count, its carriage-return count and its object range.
+    Partial aggregation absorbs a text repeated many times; the per-text
+    checks then run once per distinct text, and a second aggregate per
+    bucket sums the groups."""
+    groups = (lake_lines.select("bucket", "object_key", strip_one_cr(F.col("line")).alias("text"),
+                                F.col("line").endswith("\r").alias("cr"))
+              .groupBy("bucket", "text")
+              .agg(F.count(F.lit(1)).alias("k"), F.count_if("cr").alias("trailing_cr"),
+                   (F.min("object_key") != F.max("object_key")).alias("replayed_text")))
+    fields = F.split(F.col("text"), ";", -1)
     typed = typed_observation_columns(fields)
-    lines = lake_lines.select(
-        "bucket", "object_key", text.alias("text"),
-        F.col("line").endswith("\r").alias("trailing_cr"),
-        (F.size(fields) != 7).alias("field_count"),
-        (empty_to_null(F.get(fields, 3)).isNotNull() & typed[3].isNull()).alias("bad_code"),
-        (typed[5].isNull() | typed[6].isNull()).alias("no_coordinates"),
-        (empty_to_null(F.get(fields, 4)).isNotNull()
-         & parse_event_time(empty_to_null(F.get(fields, 4))).isNull()).alias("unparsed_date"))
-    per_line = lines.groupBy("bucket").agg(
-        *[F.count_if(F.col(i)).alias(i) for i in ISSUES[:-1]])
-    per_line = per_line.select("bucket", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("issue"), F.col(i).alias("n")) for i in ISSUES[:-1]])).alias("x")) \
+    date = empty_to_null(F.get(fields, 4))
+    flags = {
+        "field_count": F.size(fields) != 7,
+        "bad_code": empty_to_null(F.get(fields, 3)).isNotNull() & typed[3].isNull(),
+        "no_coordinates": typed[5].isNull() | typed[6].isNull(),
+        "unparsed_date": date.isNotNull() & parse_event_time(date).isNull(),
+        "replayed": F.col("replayed_text"),
+    }
+    k = F.col("k")
+    per_group = groups.select("bucket", "trailing_cr",
+                              *[F.when(f, k).otherwise(F.lit(0)).alias(n) for n, f in flags.items()])
+    totals = per_group.groupBy("bucket").agg(*[F.sum(i).alias(i) for i in ISSUES])
+    return (totals.select("bucket", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("issue"), F.col(i).cast("long").alias("n")) for i in ISSUES])).alias("x"))
         .select("bucket", "x.issue", "x.n")
-    replayed = (lines.groupBy("bucket", "text")
-                .agg(F.min("object_key").alias("lo"), F.max("object_key").alias("hi"),
-                     F.count(F.lit(1)).alias("k"))
-                .filter(F.col("lo") != F.col("hi"))
-                .groupBy("bucket").agg(F.sum("k").alias("n"))
-                .select("bucket", F.lit("replayed").alias("issue"), "n"))
-    return (per_line.unionByName(replayed)
-            .select("bucket", "issue", F.col("n").cast("long").alias("n"))
-            .filter(F.col("n") > 0))
+        .filter(F.col("n") > 0))
 
 
 def ingest_reject_summary(message_rejects: DataFrame, ticket_validation: DataFrame) -> DataFrame:
