@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from curbwatch.functions.text import full_match
 
 # yyyy-MM-dd'T'H:mm with optional :ss; the shape is checked before parsing so
-# trailing text, fractions and day-first dates give null.
-EVENT_TIME_SHAPE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
+# trailing text, fractions and day-first dates give null.  Year 0000 is not a
+# date of the proleptic calendar range Spark and its clients support.
+EVENT_TIME_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'H:mm[:ss]"
 
 # Labels of the reports.

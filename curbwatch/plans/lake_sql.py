@@ -29,6 +29,7 @@ WITH lines AS (
 ), curated AS (
   SELECT *,
          CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+                   AND substr(date, 1, 4) <> '0000'
               THEN TRY_CAST(substr(date, 1, 10) || ' ' ||
                             lpad(split_part(substr(date, 12), ':', 1), 2, '0') || ':' ||
                             split_part(substr(date, 12), ':', 2) || ':' ||
