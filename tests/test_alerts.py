@@ -127,3 +127,12 @@ def test_alert_backlog_daily(spark, odd):
         still = sum(1 for f, c in spans if f < end and (c is None or c >= end))
         assert got[day] == (opened, shut, still), day
         day += dt.timedelta(days=1)
+
+
+def test_alerts_per_drone_day(spark, odd):
+    per = collections.defaultdict(set)
+    for t, body in _urgent(odd).values():
+        m = ref.parsed_message(ref.parse_payload(body.encode())[3])
+        per[(m["drone_id"], t.date())].add(body)
+    got = {(r.drone_id, r.day): r.alerts for r in plans.alerts_per_drone_day(spark, odd).collect()}
+    assert got == {k: len(v) for k, v in per.items()}

@@ -155,3 +155,25 @@ def test_ticket_time_quality(spark, odd):
             want[r["source_file"]][0] += 1
             want[r["source_file"]][1] += 0 if ref.time_24h(f[19])[1] else 1
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_per_line_ticket_queries(spark, odd):
+    lines = {r["line_id"]: ref.split_csv(r["line"]) for r in _data_lines(odd)}
+
+    def at(f, i):
+        return f[i] if i < len(f) else None
+    got = {r.line_id: tuple(r)[1:] for r in plans.extract_ticket_fields(spark, odd).collect()}
+    assert got == {k: (at(f, 0), at(f, 4), at(f, 5), at(f, 14), at(f, 19)) for k, f in lines.items()}
+    times = {r.line_id: (r.time_text, r.time_24h, r.time_valid) for r in plans.normalize_ticket_times(spark, odd).collect()}
+    assert times == {k: (f[19], *ref.time_24h(f[19])) for k, f in lines.items() if len(f) > 19}
+    checks = {r.line_id: (r.time_text, r.time_valid) for r in plans.check_ticket_times(spark, odd).collect()}
+    assert checks == {k: (t, v) for k, (t, _, v) in times.items()}
+    dates = {r.line_id: (r.issue_date, r.date_iso) for r in plans.normalize_ticket_dates(spark, odd).collect()}
+    assert dates == {k: (f[4], ref.us_date_to_iso(f[4])) for k, f in lines.items() if len(f) > 4}
+    composed = {r.line_id: r.date for r in plans.compose_ticket_datetimes(spark, odd).collect()}
+    want = {}
+    for k, f in lines.items():
+        if len(f) > 19:
+            iso = ref.us_date_to_iso(f[4])
+            want[k] = None if iso is None else iso + "T" + ref.time_24h(f[19])[0]
+    assert composed == want
