@@ -46,28 +46,31 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_DIRS: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Read from `spark.checkpoint.dir`.  When it is unset and the session runs
-    in local mode, a fresh local folder is made and recorded in the session;
-    on a cluster an unset value is an error, because a machine-local folder
-    would not survive the loss of an executor.
-    """
-    conf = spark.sparkContext.getConf()
-    path = conf.get(CHECKPOINT_KEY, None)
+    in local mode, a fresh local folder is made once per Spark context and
+    used as its checkpoint folder; on a cluster an unset value is an error,
+    because a machine-local folder would not survive the loss of an executor."""
+    sc = spark.sparkContext
+    path = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
-        try:
-            path = spark.conf.get(CHECKPOINT_KEY)
-        except Exception:
-            path = None
+        path = _LOCAL_DIRS.get(id(sc))
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running curbwatch jobs")
         path = tempfile.mkdtemp(prefix="curbwatch-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
+        _LOCAL_DIRS[id(sc)] = path
+        try:
+            spark.conf.set(CHECKPOINT_KEY, path)
+        except Exception:
+            pass
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path.rstrip("/")
 
 
