@@ -7,6 +7,7 @@ processing-time trigger in production."""
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +41,32 @@ def _prepare(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start new streaming queries with `n` shuffle (and state) partitions,
+    by default two per core.  A query keeps the partitioning of its state
+    for life, so this only matters when it first starts; the session's
+    setting is restored afterwards."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or 2 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_message_stream(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "read_message_stream")
-    ingest.read_message_stream(spark, log_stream(spark, base), f"{d}/records", f"{d}/checkpoint")
+    with state_partitions(spark):
+        ingest.read_message_stream(spark, log_stream(spark, base), f"{d}/records", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/records")
 
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_ingest")
-    ingest.stream_ingest(spark, log_stream(spark, base), f"{d}/lake", f"{d}/quarantine", f"{d}/checkpoint")
+    with state_partitions(spark):
+        ingest.stream_ingest(spark, log_stream(spark, base), f"{d}/lake", f"{d}/quarantine", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/lake").select(
         "drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude",
         "year", "month", "day", "hour")
@@ -56,36 +74,41 @@ def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 def write_split_tables(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "write_split_tables")
-    ingest.write_split_tables(spark, log_stream(spark, base), f"{d}/positions", f"{d}/violations",
-                              f"{d}/checkpoint")
+    with state_partitions(spark):
+        ingest.write_split_tables(spark, log_stream(spark, base), f"{d}/positions", f"{d}/violations",
+                                  f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/violations").select("record_id", "violation_id", "image_id",
                                                         "violation_code")
 
 
 def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_late_arrivals")
-    ingest.stream_late_arrivals(spark, log_stream(spark, base), f"{d}/late", f"{d}/checkpoint")
+    with state_partitions(spark):
+        ingest.stream_late_arrivals(spark, log_stream(spark, base), f"{d}/late", f"{d}/checkpoint")
     return spark.read.parquet(f"{d}/late")
 
 
 def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_alerts")
-    alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/checkpoint")
+    with state_partitions(spark):
+        alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/checkpoint")
     return spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(f"{d}/outbox")
 
 
 def stream_dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_dedupe_alerts")
-    alerts.stream_dedupe_alerts(spark, log_stream(spark, base), f"{d}/alerts", f"{d}/checkpoint")
+    with state_partitions(spark):
+        alerts.stream_dedupe_alerts(spark, log_stream(spark, base), f"{d}/alerts", f"{d}/checkpoint")
     return spark.read.schema(alerts.DEDUP_OUT).parquet(f"{d}/alerts")
 
 
 def stream_alert_inbox(spark: SparkSession, base: str) -> DataFrame:
     """Outbox stream, then the inbox stream reading it; returns the open inbox."""
     d = _prepare(spark, "stream_alert_inbox")
-    alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/outbox-checkpoint")
-    alerts.stream_alert_inbox(spark, f"{d}/outbox", f"{d}/inbox", f"{d}/inbox-checkpoint",
-                              trigger={"availableNow": True})
+    with state_partitions(spark):
+        alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/outbox-checkpoint")
+        alerts.stream_alert_inbox(spark, f"{d}/outbox", f"{d}/inbox", f"{d}/inbox-checkpoint",
+                                  trigger={"availableNow": True})
     return alerts.open_alerts(spark, f"{d}/inbox", read_table(spark, base, "alert_dismissals"))
 
 
@@ -97,7 +120,8 @@ def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     """Closed hourly windows from the sink plus the windows still open at the
     end of the log (read from the query state), so every record is counted."""
     d = _prepare(spark, "stream_violation_counts_hourly")
-    windows.stream_violation_counts_hourly(spark, log_stream(spark, base), f"{d}/counts", f"{d}/checkpoint")
+    with state_partitions(spark):
+        windows.stream_violation_counts_hourly(spark, log_stream(spark, base), f"{d}/counts", f"{d}/checkpoint")
     emitted = spark.read.parquet(f"{d}/counts")
     return _with_open(emitted, windows.open_hourly_counts(spark, f"{d}/checkpoint")) \
         .select("window_start", "window_end", "violation_code", F.col("n").cast("long"))
@@ -106,7 +130,8 @@ def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
 def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Closed sessions from the sink plus the sessions still open at the end."""
     d = _prepare(spark, "stream_drone_sessions")
-    windows.stream_drone_sessions(spark, log_stream(spark, base), f"{d}/sessions", f"{d}/checkpoint")
+    with state_partitions(spark):
+        windows.stream_drone_sessions(spark, log_stream(spark, base), f"{d}/sessions", f"{d}/checkpoint")
     emitted = spark.read.parquet(f"{d}/sessions")
     return _with_open(emitted, windows.open_sessions(spark, f"{d}/checkpoint")) \
         .select("drone_id", "session_start", "session_end", F.col("records").cast("long"),
@@ -115,6 +140,7 @@ def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
 
 def fleet_last_position(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "fleet_last_position")
-    windows.fleet_last_position(spark, log_stream(spark, base), f"{d}/fleet", f"{d}/checkpoint")
+    with state_partitions(spark):
+        windows.fleet_last_position(spark, log_stream(spark, base), f"{d}/fleet", f"{d}/checkpoint")
     return windows.current_fleet(spark, f"{d}/fleet").select(
         "drone_id", "record_id", "received_at", "date", "latitude", "longitude")
