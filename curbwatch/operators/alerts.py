@@ -153,3 +153,14 @@ def alert_backlog_daily(alerts: DataFrame, dismissals: DataFrame) -> DataFrame:
                      F.coalesce("closed", F.lit(0)).cast("long").alias("closed")))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("open_at_end", F.sum(F.col("opened") - F.col("closed")).over(running).cast("long"))
+
+
+def stale_open_alerts(alerts: DataFrame, dismissals: DataFrame, as_of, hours: float = 24.0) -> DataFrame:
+    """Open alerts that have waited longer than `hours` at time `as_of` (a
+    timestamp column or literal), longest wait first, with the drone that
+    raised them."""
+    waited = (F.unix_micros(as_of) - F.unix_micros("first_seen")) / F.lit(3.6e9)
+    stale = (open_inbox(alerts, dismissals).withColumn("waited_hours", waited)
+             .filter(F.col("waited_hours") > hours))
+    return (with_body_fields(stale).select("body", "drone_id", "first_seen", "waited_hours")
+            .orderBy(F.col("waited_hours").desc(), F.col("body").asc()))

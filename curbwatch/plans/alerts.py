@@ -58,3 +58,10 @@ def alerts_per_drone_day(spark: SparkSession, base: str) -> DataFrame:
 def alert_backlog_daily(spark: SparkSession, base: str) -> DataFrame:
     """How the operators' backlog of open urgent alerts moves day by day."""
     return ops.alert_backlog_daily(alert_rows(spark, base), dismissals(spark, base))
+
+
+def stale_open_alerts(spark: SparkSession, base: str, hours: float = 24.0) -> DataFrame:
+    """Open alerts older than `hours` as of the latest receipt time in the log."""
+    from pyspark.sql import functions as F
+    now = records(spark, base).select(F.max("received_at")).scalar()
+    return ops.stale_open_alerts(alert_rows(spark, base), dismissals(spark, base), now, hours)

@@ -136,3 +136,19 @@ def test_alerts_per_drone_day(spark, odd):
         per[(m["drone_id"], t.date())].add(body)
     got = {(r.drone_id, r.day): r.alerts for r in plans.alerts_per_drone_day(spark, odd).collect()}
     assert got == {k: len(v) for k, v in per.items()}
+
+
+def test_stale_open_alerts(spark, odd):
+    urgent = _urgent(odd)
+    now = max(r["received_at"].replace(tzinfo=None) for r in ref.table(odd, "drone_messages"))
+    first = {}
+    for t, body in urgent.values():
+        first[body] = min(first.get(body, t), t)
+    dismissed = {d["body"] for d in ref.table(odd, "alert_dismissals")}
+    want = {b: (now - t).total_seconds() / 3600 for b, t in first.items()
+            if b not in dismissed and (now - t).total_seconds() / 3600 > 24}
+    got = plans.stale_open_alerts(spark, odd).collect()
+    assert {r.body for r in got} == set(want)
+    for r in got:
+        assert abs(r.waited_hours - want[r.body]) < 1e-6
+    assert [r.waited_hours for r in got] == sorted((r.waited_hours for r in got), reverse=True)
