@@ -70,3 +70,10 @@ def test_broadcast_only_under_the_bound(spark):
     j2 = spark.range(1000).join(broadcast_if_small(big, 50), "id")
     assert "strategy=broadcast" in j1._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" not in j2._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_header_filter_and_pruning_reach_the_scan(spark, odd):
+    plan = _plan(tickets.validate_tickets(spark, odd))
+    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)]" in plan
+    scan = [ln for ln in plan.split("\n") if "FileScan parquet" in ln][0]
+    assert "source_file" not in scan.split("ReadSchema")[-1]
