@@ -177,3 +177,17 @@ def test_per_line_ticket_queries(spark, odd):
             iso = ref.us_date_to_iso(f[4])
             want[k] = None if iso is None else iso + "T" + ref.time_24h(f[19])[0]
     assert composed == want
+
+
+def test_written_ticket_lake_reads_back(spark, odd, tmp_path):
+    out = str(tmp_path / "lake")
+    plans.write_backfill(read_table(spark, odd, "ticket_exports"), read_table(spark, odd, "precincts"), out)
+    text = spark.read.text(f"{out}/lake").select(F.monotonically_increasing_id().alias("line_id"),
+                                                   F.lit("ticket-lake").alias("bucket"),
+                                                   F.col("value").alias("line"))
+    cols = ["drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude"]
+    def key(t):
+        return tuple(str(x) for x in t)
+    typed = sorted((tuple(r) for r in obs.read_observations(text).select(*cols).collect()), key=key)
+    stored = sorted((tuple(r) for r in spark.read.parquet(f"{out}/rows").select(*cols).collect()), key=key)
+    assert typed == stored
