@@ -31,7 +31,7 @@ OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def envelope_stream(spark: SparkSession, source: str, codes=ops.URGENT_CODES) -> DataFrame:
+def envelope_stream(spark: SparkSession, source: str | DataFrame, codes=ops.URGENT_CODES) -> DataFrame:
     """Queue envelopes of urgent records, one per record as it arrives."""
     d = messages.decode_records(record_stream(spark, source))
     urgent = d.filter(F.col("reason").isNull() & F.col("violation_code").isin(list(codes)))
@@ -40,7 +40,7 @@ def envelope_stream(spark: SparkSession, source: str, codes=ops.URGENT_CODES) ->
                          F.col("payload").alias("body"), "received_at")
 
 
-def alert_stream(spark: SparkSession, source: str, codes=ops.URGENT_CODES,
+def alert_stream(spark: SparkSession, source: str | DataFrame, codes=ops.URGENT_CODES,
                  horizon: str = SUPPRESSION_HORIZON) -> DataFrame:
     """One alert per (dedup_id, body): later deliveries within the horizon are
     dropped as soon as they arrive; state older than the horizon is evicted."""
@@ -50,7 +50,7 @@ def alert_stream(spark: SparkSession, source: str, codes=ops.URGENT_CODES,
             .select("group_id", "dedup_id", "body", "received_at"))
 
 
-def stream_alerts(spark: SparkSession, source: str, outbox: str, checkpoint: str,
+def stream_alerts(spark: SparkSession, source: str | DataFrame, outbox: str, checkpoint: str,
                   trigger: dict | None = None):
     """Route urgent records to the alert outbox (exactly-once Parquet sink)."""
     return run(alert_stream(spark, source).writeStream.format("parquet")
@@ -76,6 +76,8 @@ def _first_envelope(horizon_ms: int):
             return
         best, latest = None, None
         for pdf in batches:
+            if pdf.empty:
+                continue
             # keep only the running best row: a key is never gathered whole
             row = pdf.loc[[pdf["record_id"].idxmin()], cols]
             if best is None or row["record_id"].iloc[0] < best["record_id"].iloc[0]:
@@ -89,7 +91,7 @@ def _first_envelope(horizon_ms: int):
     return first
 
 
-def dedupe_stream(spark: SparkSession, source: str, horizon: str = SUPPRESSION_HORIZON,
+def dedupe_stream(spark: SparkSession, source: str | DataFrame, horizon: str = SUPPRESSION_HORIZON,
                   horizon_ms: int = SUPPRESSION_HORIZON_MS) -> DataFrame:
     """The original queue rule as a stream: one alert per de-duplication id,
     the envelope with the smallest record id among those that arrive together;
@@ -104,7 +106,7 @@ def dedupe_stream(spark: SparkSession, source: str, horizon: str = SUPPRESSION_H
         GroupStateTimeout.EventTimeTimeout)
 
 
-def stream_dedupe_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_dedupe_alerts(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                          trigger: dict | None = None):
     return run(dedupe_stream(spark, source).writeStream.format("parquet")
                .option("path", sink).outputMode("append"), checkpoint, trigger)

@@ -17,7 +17,7 @@ def receipt_hour_parts(df: DataFrame) -> DataFrame:
             .withColumn("day", F.dayofmonth(t)).withColumn("hour", F.hour(t)))
 
 
-def read_message_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def read_message_stream(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                         trigger: dict | None = None):
     """Copy each distinct record once into `sink` (exactly-once file sink)."""
     s = distinct_records(record_stream(spark, source)).select(
@@ -26,7 +26,7 @@ def read_message_stream(spark: SparkSession, source: str, sink: str, checkpoint:
                checkpoint, trigger)
 
 
-def stream_ingest(spark: SparkSession, source: str, lake: str, quarantine: str, checkpoint: str,
+def stream_ingest(spark: SparkSession, source: str | DataFrame, lake: str, quarantine: str, checkpoint: str,
                   trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Parse every distinct record once; parsed records become flat
     observations appended to `lake`, partitioned by the UTC year, month, day
@@ -48,7 +48,7 @@ def stream_ingest(spark: SparkSession, source: str, lake: str, quarantine: str,
     return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def write_split_tables(spark: SparkSession, source: str, positions: str, violations: str,
+def write_split_tables(spark: SparkSession, source: str | DataFrame, positions: str, violations: str,
                        checkpoint: str, trigger: dict | None = None,
                        max_files_per_trigger: int | None = None):
     """Every parsed record to the positions table and every violation detail
@@ -66,7 +66,7 @@ def write_split_tables(spark: SparkSession, source: str, positions: str, violati
     return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
-def stream_late_arrivals(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_late_arrivals(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                          threshold_seconds: int = 3600, trigger: dict | None = None):
     """Append to `sink` every record received more than `threshold_seconds`
     after its capture time (payload date read as UTC)."""

@@ -14,7 +14,7 @@ WINDOW_ALLOWANCE = "10 minutes"
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
-def parsed_stream(spark: SparkSession, source: str, allowance: str = WINDOW_ALLOWANCE,
+def parsed_stream(spark: SparkSession, source: str | DataFrame, allowance: str = WINDOW_ALLOWANCE,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct parsed records; the watermark on receipt time trails by `allowance`."""
     d = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger),
@@ -32,7 +32,7 @@ def hourly_code_counts(parsed: DataFrame) -> DataFrame:
                     "violation_code", "n"))
 
 
-def stream_violation_counts_hourly(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_violation_counts_hourly(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
     return run(hourly_code_counts(parsed_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
                .writeStream.format("parquet").option("path", sink).outputMode("append"),
@@ -80,7 +80,7 @@ def drone_sessions(parsed: DataFrame) -> DataFrame:
                     "records", "violations")
 
 
-def stream_drone_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str,
+def stream_drone_sessions(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None):
     return run(drone_sessions(parsed_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
                .writeStream.format("parquet").option("path", sink).outputMode("append"),
@@ -96,7 +96,7 @@ def latest_positions(parsed: DataFrame) -> DataFrame:
             .select("drone_id", "p.record_id", "p.received_at", "p.date", "p.latitude", "p.longitude"))
 
 
-def fleet_last_position(spark: SparkSession, source: str, table: str, checkpoint: str,
+def fleet_last_position(spark: SparkSession, source: str | DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Keep a table keyed by drone with its latest known position.
 
