@@ -106,3 +106,20 @@ def sql_views(spark: SparkSession, base: str) -> DataFrame:
     ops.points_as_wkt(c).createOrReplaceTempView("wktpoint")
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in VIEWS))
+
+
+def violation_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    """Heat map of the violation locations of both lake datasets (one row per
+    de-duplicated observation with a violation id), rendered like the point
+    file's map: clipped, projected, binned on the 256 x 256 grid."""
+    from pyspark.sql import functions as F
+
+    from curbwatch.plans.lake import curated
+    shared_dir(spark)
+    located = (curated(spark, base).filter(F.col("violation_id").isNotNull())
+               .select(F.monotonically_increasing_id().alias("point_id"),
+                       F.col("longitude").alias("x"), F.col("latitude").alias("y")))
+    pts = ops.clip_to_envelope(located).checkpoint(eager=True)
+    cells = ops.pixel_weights(ops.pixelize(ops.to_web_mercator(pts)))
+    return ops.render_heatmap(ops.colorize(ops.heatmap_pixels(cells)), ops.bounding_box(pts),
+                              image_key="violations")

@@ -157,3 +157,19 @@ def test_sql_views(spark, odd):
     assert got["pointtable"] == len(_clipped(odd)) == got["pixels"] == got["wktpoint"]
     assert got["boundtable"] == 1 and got["images"] == 1
     assert spark.sql("SELECT sum(weight) FROM pixelaggregates").first()[0] == got["pointtable"]
+
+
+def test_violation_heatmap_counts_lake_violations(spark, odd):
+    from curbwatch.plans import lake
+    img = plans.violation_heatmap(spark, odd).first()
+    w, h, rgba = ops.decode_png(base64.b64decode(img.image_base64))
+    assert (w, h) == (256, 256) and img.image_key == "violations"
+    cur = lake.curated(spark, odd).filter(F.col("violation_id").isNotNull()).collect()
+    inside = [(r.longitude, r.latitude) for r in cur
+              if r.longitude is not None and r.latitude is not None
+              and g.ENVELOPE_MIN_X < r.longitude < g.ENVELOPE_MAX_X and g.ENVELOPE_MIN_Y < r.latitude < g.ENVELOPE_MAX_Y]
+    xs = [p[0] for p in inside]
+    ys = [p[1] for p in inside]
+    assert img.boundary_wkt.startswith(f"POLYGON (({min(xs)} {min(ys)}")
+    occupied = sum(1 for i in range(0, len(rgba), 4) if rgba[i + 3] != 0)
+    assert occupied == img.cells > 0
