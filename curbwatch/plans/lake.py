@@ -43,10 +43,13 @@ def time_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curate_observations(spark: SparkSession, base: str) -> DataFrame:
-    """Store the curated observation table as Parquet, partitioned by dataset,
-    and return it as stored."""
+    """Store the curated observation table as Parquet, partitioned by dataset
+    and sorted by event time inside each file (a local sort, no shuffle), so
+    Parquet statistics let date-range queries skip row groups; return it as
+    stored."""
     out = f"{run_dir(spark, 'curated')}/observations"
-    curated(spark, base).write.mode("overwrite").partitionBy("source").parquet(out)
+    (curated(spark, base).sortWithinPartitions("source", "event_ts")
+     .write.mode("overwrite").partitionBy("source").parquet(out))
     stored = spark.read.parquet(out)
     return stored.select("source", "drone_id", "violation_id", "image_id", "violation_code",
                          "date", "latitude", "longitude", "event_ts")
