@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbwatch.functions.text import empty_to_null, parse_decimal, parse_int, strip_one_cr
 from curbwatch.functions.timeparts import (day_part, day_type, hour_label, iso_weekday,
                                           parse_event_time, weekday_name)
-from curbwatch.schemas import OBSERVATION_COLUMNS, SOURCE_OF_BUCKET
+from curbwatch.schemas import CURATED, OBSERVATION_COLUMNS, SOURCE_OF_BUCKET
 
 DEDUPE_COLUMNS = ["source"] + OBSERVATION_COLUMNS
 
@@ -74,6 +74,30 @@ def with_event_time(observations: DataFrame) -> DataFrame:
     return observations.withColumn("event_ts", parse_event_time(F.col("date")))
 
 
+# Storage partition of a curated row: its dataset and the day of its event
+# time; rows whose date does not parse share one partition.
+UNPARSED_DAY = "unparsed"
+
+
+def with_event_day(curated: DataFrame) -> DataFrame:
+    return curated.withColumn("event_day", F.coalesce(F.date_format("event_ts", "yyyy-MM-dd"),
+                                                      F.lit(UNPARSED_DAY)))
+
+
+def read_curated(spark, path: str) -> DataFrame:
+    """The stored curated table with its declared schema (partition values are
+    never type-inferred)."""
+    return spark.read.schema(CURATED).parquet(path)
+
+
+def write_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Store curated rows partitioned by dataset and event day, sorted by
+    event time inside each file (a local sort, no shuffle), so readers and
+    merges can prune by day and Parquet statistics skip row groups."""
+    (with_event_day(curated).sortWithinPartitions("source", "event_day", "event_ts")
+     .write.mode(mode).partitionBy("source", "event_day").parquet(path))
+
+
 def curate_observations(lake_lines: DataFrame) -> DataFrame:
     """De-duplicated observations of both datasets with their event time."""
     return with_event_time(dedupe_observations(read_observations(lake_lines)))

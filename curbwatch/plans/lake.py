@@ -44,15 +44,10 @@ def time_parts(spark: SparkSession, base: str) -> DataFrame:
 
 def curate_observations(spark: SparkSession, base: str) -> DataFrame:
     """Store the curated observation table as Parquet, partitioned by dataset
-    and sorted by event time inside each file (a local sort, no shuffle), so
-    Parquet statistics let date-range queries skip row groups; return it as
-    stored."""
+    and event day (see `observations.write_curated`), and return it as stored."""
     out = f"{run_dir(spark, 'curated')}/observations"
-    (curated(spark, base).sortWithinPartitions("source", "event_ts")
-     .write.mode("overwrite").partitionBy("source").parquet(out))
-    stored = spark.read.parquet(out)
-    return stored.select("source", "drone_id", "violation_id", "image_id", "violation_code",
-                         "date", "latitude", "longitude", "event_ts")
+    obs.write_curated(curated(spark, base), out)
+    return obs.read_curated(spark, out).select(*obs.DEDUPE_COLUMNS, "event_ts")
 
 
 def row_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -139,16 +134,38 @@ def approx_top_codes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("violation_code").asc()).limit(k)
 
 
+# Above this many touched (dataset, day) partitions an append narrows the
+# stored table with a semi-join instead of a partition filter.
+MAX_LISTED_PARTITIONS = 10_000
+
+
 def append_observations(spark: SparkSession, stored_path: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of observation rows into the curated table at `stored_path`.
+    """Merge a batch of observation rows into the curated table at `stored_path`
+    (as written by `observations.write_curated`).
 
     Only distinct rows the table does not already hold (all columns, null
     equal to null) are appended, so merging a batch twice, or batches in any
-    order, leaves the same table.  Returns the table after the merge."""
-    stored = spark.read.parquet(stored_path)
-    fresh = obs.with_event_time(obs.new_observations(batch, stored))
-    fresh.write.mode("append").partitionBy("source").parquet(stored_path)
-    return spark.read.parquet(stored_path).select(*obs.DEDUPE_COLUMNS, "event_ts")
+    order, leaves the same table.  A row can only already exist in the
+    partition of its own dataset and event day, so the comparison reads just
+    the partitions the batch touches: a partition filter when they are few
+    (their number is bounded by the days the batch spans, not by its size),
+    a semi-join otherwise.  Returns the table after the merge."""
+    fresh = obs.with_event_day(obs.with_event_time(obs.dedupe_observations(batch)))
+    keys = fresh.select("source", "event_day").distinct()
+    stored = obs.read_curated(spark, stored_path)
+    # the touched partitions: a key set bounded by the days the batch spans
+    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(listed) <= MAX_LISTED_PARTITIONS:
+        cond = F.lit(False)
+        for src in {r.source for r in listed}:
+            days = [r.event_day for r in listed if r.source == src]
+            cond = cond | ((F.col("source") == src) & F.col("event_day").isin(days))
+        touched = stored.filter(cond)
+    else:
+        touched = stored.join(keys, ["source", "event_day"], "left_semi")
+    new = obs.new_observations(fresh.drop("event_ts", "event_day"), touched)
+    obs.write_curated(obs.with_event_time(new), stored_path, mode="append")
+    return obs.read_curated(spark, stored_path).select(*obs.DEDUPE_COLUMNS, "event_ts")
 
 
 def read_positions(position_lines: DataFrame) -> DataFrame:

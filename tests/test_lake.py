@@ -129,3 +129,21 @@ def test_lake_line_quality(spark, odd):
             exp[(b, "replayed")] += 1
     got = {(r.bucket, r.issue): r.n for r in quality.lake_line_quality(read_table(spark, odd, "lake_lines")).collect()}
     assert got == {k: v for k, v in exp.items() if v > 0}
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(str(x) for x in t))
+
+
+def test_append_is_idempotent_on_both_paths(spark, odd, tmp_path, monkeypatch):
+    lines = read_table(spark, odd, "lake_lines").filter(F.col("bucket") == "drone-lake")
+    first_half = lines.filter(F.col("line_id") % 2 == 0)
+    want = _rows(obs.curate_observations(lines))
+    for limit, name in [(lake.MAX_LISTED_PARTITIONS, "listed"), (0, "joined")]:
+        monkeypatch.setattr(lake, "MAX_LISTED_PARTITIONS", limit)
+        path = str(tmp_path / name)
+        obs.write_curated(obs.curate_observations(first_half), path)
+        batch = obs.read_observations(lines)
+        once = _rows(lake.append_observations(spark, path, batch))
+        twice = _rows(lake.append_observations(spark, path, batch))
+        assert once == want and twice == want
