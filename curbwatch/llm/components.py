@@ -1,0 +1,41 @@
+"""Connected components of a link table, by repeated star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from curbwatch.session import shared_dir
+
+
+def _toward_smallest(edges: DataFrame) -> DataFrame:
+    """For each node, all `other`s and itself point to the smallest of them."""
+    least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    return edges.join(least, "node")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """`links` has two columns of comparable values.  Returns (node, root), one
+    row per linked node except roots; root is the smallest node it reaches.
+
+    Each round points every node's larger neighbours, then its smaller ones, at
+    the smallest neighbour.  The table never grows, rounds grow with the
+    logarithm of a component's size, and each is written to the shared
+    checkpoint folder, so a lost executor costs one round at most."""
+    shared_dir(links.sparkSession)
+    a, b = links.columns
+    edges = (links.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct().checkpoint())
+    state = None
+    while True:
+        both = edges.union(edges.select("other", "node"))
+        large = (_toward_smallest(both).where("other > node")
+                 .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+        small = _toward_smallest(large)
+        edges = (small.select(F.col("other").alias("node"), F.col("least").alias("other"))
+                 .union(small.select("node", F.col("least").alias("other")))
+                 .where("node != other").distinct().checkpoint())
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+        if now == state:
+            return edges.select("node", F.col("other").alias("root"))
+        state = now
