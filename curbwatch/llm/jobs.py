@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import line_frequency, line_windows, simhash, slots
+from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, simhash, slots
 from curbwatch.session import run_dir
 from curbwatch.sources.tables import read_table
 
@@ -46,3 +46,26 @@ def passage_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without passages that an earlier document has."""
     return line_windows.remove_repeated_lines(documents(spark, folder), ["doc_id"]).select(
         "doc.doc_id", "n_lines", "n_removed", F.col("cleaned").alias("text"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format `conversations` for training and digest what the texts then say."""
+    return chat.read_back(chat.format_conversations(conversations))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by a context tree and by single words.
+    Four fifths of the documents train; the others are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return context_tree.score_documents(documents(spark, folder).withColumn("held_out", held_out))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    leaks = decontamination.leaks(F.col("text"), read_table(spark, folder, "benchmark"))
+    return documents(spark, folder).select("doc_id", F.inline(leaks))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in a training sequence."""
+    return packing.pack_documents(documents(spark, folder))
