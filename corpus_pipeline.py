@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbwatch.llm import line_frequency, line_windows, simhash
+from curbwatch.llm import decontamination, line_frequency, line_windows, packing, simhash
 from curbwatch.session import run_dir
 from curbwatch.sources.tables import read_table
 
@@ -27,7 +27,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return simhash.keep_one_per_group(docs)
 
 
-STAGES = [("quality rules", quality_rules), ("line dedup", line_dedup), ("near-dedup", near_dedup)]
+def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without any passage of the benchmark table."""
+    return decontamination.without_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Every piece of the remaining documents with its place in a training sequence."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [("quality rules", quality_rules), ("line dedup", line_dedup), ("near-dedup", near_dedup),
+          ("benchmark decontamination", decontaminate), ("best-fit packing", pack)]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
