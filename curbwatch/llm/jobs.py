@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, simhash, slots
+from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, repeats, simhash, slots, toxicity
 from curbwatch.session import run_dir
 from curbwatch.sources.tables import read_table
 
@@ -69,3 +69,23 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its place in a training sequence."""
     return packing.pack_documents(documents(spark, folder))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of each labelled category and whether it is toxic.
+
+    The labels know two categories: low quality, which comes first in the chain,
+    and toxic."""
+    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    docs = documents(spark, folder)
+    chain = toxicity.fit_chain(docs, labels, ["low_quality", "toxic"])
+    p = F.col("probabilities")
+    return toxicity.predict(docs, chain, ["doc_id"]).select(
+        "doc.doc_id", p[0].alias("low_quality_probability"), p[1].alias("toxic_probability"), (p[1] >= chain[1].threshold).alias("toxic"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's bytes removed as repeats of earlier documents, and a digest of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
+    return repeats.remove_repeats(documents(spark, folder), digest=True).select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.lower(F.hex("cleaned")).alias("kept_sha256"))
