@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.llm.columns import KEY, join_salted, row_key, without_lines, words
+from curbwatch.operators.pinning import pin_columns
 
 MIN_DOCUMENTS = 20
 MIN_SHARE = 0.05
@@ -76,7 +77,9 @@ def measured(docs: DataFrame, carry: list[str]) -> DataFrame:
     covered = F.aggregate(
         F.transform("at", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("at", i + 1) - p, F.lit(WINDOW)))),
         F.lit(0).cast("long"), lambda n, x: n + x)
-    return found.select(*counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    rows = found.select(*counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    # A later filter on the counts would otherwise copy all of the above into itself, once for each use.
+    return pin_columns(rows, ["n_chars", "n_words", "n_repeat_words"])
 
 
 def judge_documents(docs: DataFrame, carry: list[str] | None = None, **limits) -> DataFrame:
