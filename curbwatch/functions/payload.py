@@ -46,13 +46,15 @@ def payload_text(value: Column) -> Column:
 def parse_json_object(text: Column) -> tuple[Column, Column]:
     """(is_one_object, message) for a payload text.
 
-    The text is parsed wrapped in '[...]': the result has exactly one element
-    only when the text is one complete JSON value, which rules out truncated
-    text and trailing content in a single pass.  Fields of the wrong JSON type
+    The text is parsed as the first of two elements of an array, the second of
+    which names a hash of the text.  Both come back only when the text is one
+    complete JSON object: truncated text swallows the second element, and text
+    that closes the array early ends before it.  Fields of the wrong JSON type
     come out null without rejecting the record.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE), JSON_OPTIONS)
-    ok = F.coalesce(F.size(parsed) == 1, F.lit(False))
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"DroneId":"'), mark, F.lit('"}]')), T.ArrayType(MESSAGE), JSON_OPTIONS)
+    ok = F.coalesce((F.size(parsed) == 2) & (F.get(parsed, 1).DroneId == mark), F.lit(False))
     return ok, F.get(parsed, 0)
 
 

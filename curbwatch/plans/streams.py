@@ -8,15 +8,13 @@ processing-time trigger in production."""
 from __future__ import annotations
 
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbwatch.session import run_dir, use_utc
 from curbwatch.sources.tables import read_table, table_path
 from curbwatch.streaming import alerts, ingest, windows
-from curbwatch.streaming.common import message_stream
+from curbwatch.streaming.common import message_stream, stored
 
 
 def message_log(base: str) -> str:
@@ -25,15 +23,8 @@ def message_log(base: str) -> str:
 
 
 def log_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The telemetry log as a record stream.  When the log is so small that a
-    scan gives fewer partitions than half the cores (one row group cannot be
-    split), the stream is spread round-robin so parsing runs in parallel;
-    a large log streams as it is read."""
-    stream = message_stream(spark, message_log(base))
-    cores = spark.sparkContext.defaultParallelism
-    if spark.read.parquet(table_path(base, "drone_messages")).rdd.getNumPartitions() < cores * 0.5:
-        stream = stream.repartition(cores)
-    return stream
+    """The telemetry log as a record stream."""
+    return message_stream(spark, message_log(base))
 
 
 def _prepare(spark: SparkSession, job: str) -> str:
@@ -60,14 +51,14 @@ def read_message_stream(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "read_message_stream")
     with state_partitions(spark):
         ingest.read_message_stream(spark, log_stream(spark, base), f"{d}/records", f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/records")
+    return stored(spark, f"{d}/records", ingest.RECORDS).drop("batch_id")
 
 
 def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_ingest")
     with state_partitions(spark):
         ingest.stream_ingest(spark, log_stream(spark, base), f"{d}/lake", f"{d}/quarantine", f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/lake").select(
+    return spark.read.schema(f"{ingest.FLAT}, batch_id long").parquet(f"{d}/lake").select(
         "drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude",
         "year", "month", "day", "hour")
 
@@ -77,7 +68,7 @@ def write_split_tables(spark: SparkSession, base: str) -> DataFrame:
     with state_partitions(spark):
         ingest.write_split_tables(spark, log_stream(spark, base), f"{d}/positions", f"{d}/violations",
                                   f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/violations").select("record_id", "violation_id", "image_id",
+    return stored(spark, f"{d}/violations", ingest.VIOLATIONS).select("record_id", "violation_id", "image_id",
                                                         "violation_code")
 
 
@@ -85,21 +76,21 @@ def stream_late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_late_arrivals")
     with state_partitions(spark):
         ingest.stream_late_arrivals(spark, log_stream(spark, base), f"{d}/late", f"{d}/checkpoint")
-    return spark.read.parquet(f"{d}/late")
+    return stored(spark, f"{d}/late", ingest.LATE).drop("batch_id")
 
 
 def stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_alerts")
     with state_partitions(spark):
         alerts.stream_alerts(spark, log_stream(spark, base), f"{d}/outbox", f"{d}/checkpoint")
-    return spark.read.schema(alerts.OUTBOX_SCHEMA).parquet(f"{d}/outbox")
+    return stored(spark, f"{d}/outbox", alerts.OUTBOX_SCHEMA).drop("batch_id")
 
 
 def stream_dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_dedupe_alerts")
     with state_partitions(spark):
         alerts.stream_dedupe_alerts(spark, log_stream(spark, base), f"{d}/alerts", f"{d}/checkpoint")
-    return spark.read.schema(alerts.DEDUP_OUT).parquet(f"{d}/alerts")
+    return stored(spark, f"{d}/alerts", alerts.DEDUP_OUT).drop("batch_id")
 
 
 def stream_alert_inbox(spark: SparkSession, base: str) -> DataFrame:
@@ -112,30 +103,20 @@ def stream_alert_inbox(spark: SparkSession, base: str) -> DataFrame:
     return alerts.open_alerts(spark, f"{d}/inbox", read_table(spark, base, "alert_dismissals"))
 
 
-def _with_open(emitted: DataFrame, still_open: DataFrame | None) -> DataFrame:
-    return emitted if still_open is None else reduce(DataFrame.unionByName, [emitted, still_open])
-
-
 def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
-    """Closed hourly windows from the sink plus the windows still open at the
-    end of the log (read from the query state), so every record is counted."""
+    """Counts of all hours, those still open at the end of the log included."""
     d = _prepare(spark, "stream_violation_counts_hourly")
     with state_partitions(spark):
         windows.stream_violation_counts_hourly(spark, log_stream(spark, base), f"{d}/counts", f"{d}/checkpoint")
-    emitted = spark.read.parquet(f"{d}/counts")
-    return _with_open(emitted, windows.open_hourly_counts(spark, f"{d}/checkpoint")) \
-        .select("window_start", "window_end", "violation_code", F.col("n").cast("long"))
+    return windows.hourly_counts(spark, f"{d}/counts")
 
 
 def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Closed sessions from the sink plus the sessions still open at the end."""
+    """All sessions, those still open at the end of the log included."""
     d = _prepare(spark, "stream_drone_sessions")
     with state_partitions(spark):
         windows.stream_drone_sessions(spark, log_stream(spark, base), f"{d}/sessions", f"{d}/checkpoint")
-    emitted = spark.read.parquet(f"{d}/sessions")
-    return _with_open(emitted, windows.open_sessions(spark, f"{d}/checkpoint")) \
-        .select("drone_id", "session_start", "session_end", F.col("records").cast("long"),
-                F.col("violations").cast("long"))
+    return windows.drone_sessions(spark, f"{d}/sessions")
 
 
 def fleet_last_position(spark: SparkSession, base: str) -> DataFrame:

@@ -3,24 +3,15 @@ and the operators' inbox."""
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from curbwatch.functions.payload import epoch_millis_text
 from curbwatch.operators import alerts as ops
 from curbwatch.operators import messages
-from curbwatch.operators.joins import broadcast_if_small
-from curbwatch.session import ship_module
-from curbwatch.streaming.common import idempotent_batch_write, record_stream, run
+from curbwatch.streaming.common import idempotent_batch_write, ledger_of, new_rows, record_stream, run, stored
 
-# Repeated deliveries of an alert are suppressed within this span of receipt time.
-SUPPRESSION_HORIZON = "5 minutes"
-SUPPRESSION_HORIZON_MS = 5 * 60 * 1000
 INBOX_REFRESH = {"processingTime": "10 seconds"}
 
 OUTBOX_SCHEMA = T.StructType([
@@ -40,21 +31,25 @@ def envelope_stream(spark: SparkSession, source: str | DataFrame, codes=ops.URGE
                          F.col("payload").alias("body"), "received_at")
 
 
-def alert_stream(spark: SparkSession, source: str | DataFrame, codes=ops.URGENT_CODES,
-                 horizon: str = SUPPRESSION_HORIZON) -> DataFrame:
-    """One alert per (dedup_id, body): later deliveries within the horizon are
-    dropped as soon as they arrive; state older than the horizon is evicted."""
-    e = envelope_stream(spark, source, codes)
-    return (e.withWatermark("received_at", horizon)
-            .dropDuplicatesWithinWatermark(["dedup_id", "body"])
-            .select("group_id", "dedup_id", "body", "received_at"))
+def _send_once(spark: SparkSession, source: str | DataFrame, sink: str, schema: T.StructType, keys: tuple[str, ...],
+               checkpoint: str, trigger: dict | None, max_files_per_trigger: int | None):
+    """Store one envelope for each value of `keys`: the first that arrives, and of
+    those that arrive together the one with the smallest record id."""
+    envelopes = envelope_stream(spark, record_stream(spark, source, max_files_per_trigger))
+    stored(spark, sink, schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with new_rows(batch, batch_id, ledger_of(checkpoint), keys) as new:
+            idempotent_batch_write(new.select(*schema.names), sink, batch_id)
+
+    return run(envelopes.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_alerts(spark: SparkSession, source: str | DataFrame, outbox: str, checkpoint: str,
-                  trigger: dict | None = None):
-    """Route urgent records to the alert outbox (exactly-once Parquet sink)."""
-    return run(alert_stream(spark, source).writeStream.format("parquet")
-               .option("path", outbox).outputMode("append"), checkpoint, trigger)
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Route urgent records to the alert outbox: one alert per millisecond id and
+    body.  Repeats are suppressed and late alerts sent, however long ago the first was."""
+    return _send_once(spark, source, outbox, OUTBOX_SCHEMA, ("dedup_id", "body"), checkpoint, trigger, max_files_per_trigger)
 
 
 DEDUP_OUT = T.StructType([
@@ -64,61 +59,22 @@ DEDUP_OUT = T.StructType([
     T.StructField("body", T.StringType()),
     T.StructField("received_at", T.TimestampType()),
 ])
-DEDUP_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
-
-
-def _first_envelope(horizon_ms: int):
-    cols = [f.name for f in DEDUP_OUT.fields]
-
-    def first(key: tuple, batches, state) -> "pd.DataFrame":
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best, latest = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            # keep only the running best row: a key is never gathered whole
-            row = pdf.loc[[pdf["record_id"].idxmin()], cols]
-            if best is None or row["record_id"].iloc[0] < best["record_id"].iloc[0]:
-                best = row
-            top = pd.Timestamp(pdf["received_at"].max())
-            latest = top if latest is None or top > latest else latest
-        if best is not None and not state.exists:
-            yield best
-            state.update((True,))
-            state.setTimeoutTimestamp(int(latest.value // 1_000_000) + horizon_ms)
-    return first
-
-
-def dedupe_stream(spark: SparkSession, source: str | DataFrame, horizon: str = SUPPRESSION_HORIZON,
-                  horizon_ms: int = SUPPRESSION_HORIZON_MS) -> DataFrame:
-    """The original queue rule as a stream: one alert per de-duplication id,
-    the envelope with the smallest record id among those that arrive together;
-    later envelopes with that id are suppressed until the horizon passes.
-
-    A per-key state flag (in the checkpoint) marks ids already sent; an
-    event-time timeout clears it once the watermark passes the horizon."""
-    ship_module(sys.modules[__name__])
-    e = envelope_stream(spark, source).withWatermark("received_at", horizon)
-    return e.groupBy("dedup_id").applyInPandasWithState(
-        _first_envelope(horizon_ms), DEDUP_OUT, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
 
 
 def stream_dedupe_alerts(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
-                         trigger: dict | None = None):
-    return run(dedupe_stream(spark, source).writeStream.format("parquet")
-               .option("path", sink).outputMode("append"), checkpoint, trigger)
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """The original queue rule: one alert per millisecond id, whatever its body."""
+    return _send_once(spark, source, sink, DEDUP_OUT, ("dedup_id",), checkpoint, trigger, max_files_per_trigger)
+
+
+INBOX = "body string, first_seen timestamp"
+INBOX_BUCKETS = 64
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return None
-        raise
+def _inbox(spark: SparkSession, inbox: str) -> DataFrame:
+    schema = f"{INBOX}, bucket int, batch_id long"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket", "batch_id").parquet(inbox)
+    return spark.read.schema(schema).parquet(inbox)
 
 
 def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint: str,
@@ -127,24 +83,24 @@ def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint:
 
     Reads the outbox as a stream (the checkpoint acknowledges what was read,
     so no alert is read twice and a restart resumes after the last
-    acknowledged one).  Each refresh appends the bodies not yet in the inbox;
-    the write is idempotent per micro-batch because it compares only with
-    earlier batches.  Dismissals are applied when the inbox is read
-    (`open_alerts`), so they stay permanent."""
-    alerts = spark.readStream.schema(OUTBOX_SCHEMA).parquet(outbox)
+    acknowledged one).  Each refresh reads only the buckets of the bodies that
+    arrived, and appends those that are new or arrived earlier than known; the
+    write is idempotent per micro-batch because it compares only with earlier
+    batches.  Dismissals are applied when the inbox is read (`open_alerts`), so
+    they stay permanent."""
+    stored(spark, outbox, OUTBOX_SCHEMA)
+    alerts = spark.readStream.schema(T.StructType([*OUTBOX_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(outbox)
+    _inbox(spark, inbox)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        seen = ops.first_seen(batch).persist()
+        seen = ops.first_seen(batch).withColumn("bucket", F.pmod(F.hash("body"), F.lit(INBOX_BUCKETS))).persist()
         try:
-            new = seen
-            held = _read_or_none(spark, inbox)
-            if held is not None:
-                # only inbox rows whose body is in this refresh can matter: a
-                # semi-join against the (size-checked) refresh bodies first
-                earlier = (held.filter(F.col("batch_id") < batch_id).select("body")
-                           .join(broadcast_if_small(seen.select("body")), "body", "left_semi"))
-                new = seen.join(earlier, "body", "left_anti")
-            idempotent_batch_write(new, inbox, batch_id)
+            # At most INBOX_BUCKETS rows.
+            held = (_inbox(spark, inbox).filter(F.col("batch_id") < batch_id)
+                    .join(F.broadcast(seen.select("bucket").distinct()), "bucket", "left_semi")
+                    .groupBy("body").agg(F.min("first_seen").alias("known")))
+            new = seen.join(held, "body", "left").filter(F.col("known").isNull() | (F.col("first_seen") < F.col("known")))
+            idempotent_batch_write(new.select("body", "first_seen", "bucket"), inbox, batch_id, ["bucket"])
         finally:
             seen.unpersist()
 
@@ -153,5 +109,5 @@ def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint:
 
 def open_alerts(spark: SparkSession, inbox: str, dismissals: DataFrame) -> DataFrame:
     """The open inbox: bodies with their first arrival minus every body ever dismissed."""
-    held = spark.read.parquet(inbox).groupBy("body").agg(F.min("first_seen").alias("first_seen"))
+    held = _inbox(spark, inbox).groupBy("body").agg(F.min("first_seen").alias("first_seen"))
     return held.join(ops.dismissed_bodies(dismissals), "body", "left_anti")

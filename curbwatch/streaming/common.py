@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbwatch.schemas import RECORD
 
-# How long a redelivered record may trail its first copy in the log.
-REDELIVERY_HORIZON = "10 minutes"
-
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -35,11 +34,46 @@ def record_stream(spark: SparkSession, source, max_files_per_trigger: int | None
     return message_stream(spark, source, max_files_per_trigger)
 
 
-def distinct_records(stream: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per record id.  Broker copies repeat the whole row, receipt
-    time included, so de-duplication state for a record is dropped once the
-    watermark on receipt time has passed it by `horizon`."""
-    return stream.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["record_id"])
+def stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table that micro-batches write, read with its declared schema.  It is
+    made first, empty, if no batch has written anything yet."""
+    columns = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    empty = spark.createDataFrame([], T.StructType([*columns.fields, T.StructField("batch_id", T.LongType())]))
+    empty.write.mode("ignore").partitionBy("batch_id").parquet(path)
+    return spark.read.schema(empty.schema).parquet(path)
+
+
+@contextmanager
+def new_rows(batch: DataFrame, batch_id: int, ledger: str, keys: tuple[str, ...] = ("record_id",)) -> Iterator[DataFrame]:
+    """The rows of a micro-batch whose `keys` no earlier batch had, one for each
+    (the smallest record id), however late they come.
+
+    `ledger` holds the keys seen so far by day of receipt.  Copies of a record
+    share their receipt time, so only the days that the batch touches are read.
+    A replayed batch doesn't see its own keys and gives the same rows again."""
+    spark = batch.sparkSession
+    one = batch.distinct()
+    if keys != ("record_id",):
+        one = one.groupBy(*keys).agg(F.min_by(F.struct(*batch.columns), "record_id").alias("row")).select("row.*")
+    one = one.withColumn("day", F.to_date("received_at")).persist()
+    kinds = T.StructType([*(f for f in one.schema.fields if f.name in keys), T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
+    spark.createDataFrame([], kinds).write.mode("ignore").partitionBy("day", "batch_id").parquet(ledger)
+    # One row for each day that the batch touches.
+    seen = (spark.read.schema(kinds).parquet(ledger).where(F.col("batch_id") < batch_id)
+            .join(F.broadcast(one.select("day").distinct()), "day", "left_semi"))
+    fresh = one.join(seen, ["day", *keys], "left_anti").persist()
+    try:
+        yield fresh.select(*batch.columns)
+        # Last, as a write makes Spark forget what it has cached from that path.
+        idempotent_batch_write(fresh.select(*keys, "day"), ledger, batch_id, ["day"])
+    finally:
+        fresh.unpersist()
+        one.unpersist()
+
+
+def ledger_of(checkpoint: str) -> str:
+    """Where a query keeps the keys it has seen: beside its checkpoint."""
+    return checkpoint.rstrip("/") + "-seen"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -76,21 +110,6 @@ def idempotent_batch_write(df: DataFrame, path: str, batch_id: int, partition_by
      .format(fmt).save(path))
 
 
-def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(fn)
-
-
-def read_state(spark: SparkSession, checkpoint: str, operator: str) -> DataFrame | None:
-    """The state rows of the stateful operator whose name contains `operator`,
-    as of the query's last committed batch (Spark's state data sources).
-    None when the query has no such operator or no committed state yet."""
-    meta = spark.read.format("state-metadata").load(checkpoint)
-    found = meta.filter(F.col("operatorName").contains(operator)).select("operatorId").first()
-    if found is None:
-        return None
-    return spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
-
-
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                          starting_offsets: str = "earliest") -> DataFrame:
     """The telemetry topic read directly from Kafka, in the record layout.

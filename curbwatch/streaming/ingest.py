@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import messages
-from curbwatch.streaming.common import distinct_records, idempotent_batch_write, record_stream, run
+from curbwatch.operators.activity import delivery_lag_seconds
+from curbwatch.streaming.common import idempotent_batch_write, ledger_of, new_rows, record_stream, run, stored
 
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -17,13 +18,25 @@ def receipt_hour_parts(df: DataFrame) -> DataFrame:
             .withColumn("day", F.dayofmonth(t)).withColumn("hour", F.hour(t)))
 
 
+RECORDS = "record_id long, topic_partition int, received_at timestamp, value binary"
+LATE = "record_id long, drone_id string, event_ts timestamp, received_at timestamp, lag_seconds double"
+POSITIONS = "record_id long, drone_id string, violation_id string, date string, latitude double, longitude double"
+VIOLATIONS = "record_id long, violation_id string, image_id string, violation_code int"
+FLAT = ("record_id long, received_at timestamp, drone_id string, violation_id string, image_id string, violation_code int, "
+        "date string, latitude double, longitude double, year int, month int, day int, hour int")
+
+
 def read_message_stream(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
-                        trigger: dict | None = None):
-    """Copy each distinct record once into `sink` (exactly-once file sink)."""
-    s = distinct_records(record_stream(spark, source)).select(
-        "record_id", "topic_partition", "received_at", "value")
-    return run(s.writeStream.format("parquet").option("path", sink).outputMode("append"),
-               checkpoint, trigger)
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None):
+    """Copy each distinct record once into `sink`, in whatever order they come."""
+    records = record_stream(spark, source, max_files_per_trigger).select("record_id", "topic_partition", "received_at", "value")
+    stored(spark, sink, RECORDS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
+            idempotent_batch_write(new, sink, batch_id)
+
+    return run(records.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_ingest(spark: SparkSession, source: str | DataFrame, lake: str, quarantine: str, checkpoint: str,
@@ -31,19 +44,16 @@ def stream_ingest(spark: SparkSession, source: str | DataFrame, lake: str, quara
     """Parse every distinct record once; parsed records become flat
     observations appended to `lake`, partitioned by the UTC year, month, day
     and hour of receipt; the others go to `quarantine` with their reason.
-    Both writes are idempotent per micro-batch."""
-    decoded = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger)))
+    Both writes are idempotent per micro-batch, and late records count."""
+    decoded = messages.decode_records(record_stream(spark, source, max_files_per_trigger)).select(*messages.PARSED_COLUMNS, "reason")
+    stored(spark, quarantine, "record_id long, received_at timestamp, reason string")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            ok = batch.filter(F.col("reason").isNull())
-            flat = receipt_hour_parts(messages.flatten_messages(ok))
+        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
+            flat = receipt_hour_parts(messages.flatten_messages(new.filter(F.col("reason").isNull())))
             idempotent_batch_write(flat, lake, batch_id, LAKE_PARTITIONS, spread_by="record_id")
-            idempotent_batch_write(batch.filter(F.col("reason").isNotNull())
+            idempotent_batch_write(new.filter(F.col("reason").isNotNull())
                                    .select("record_id", "received_at", "reason"), quarantine, batch_id)
-        finally:
-            batch.unpersist()
 
     return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -53,27 +63,30 @@ def write_split_tables(spark: SparkSession, source: str | DataFrame, positions:
                        max_files_per_trigger: int | None = None):
     """Every parsed record to the positions table and every violation detail
     to the violations table; each micro-batch writes both exactly once."""
-    decoded = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger)))
+    decoded = messages.decode_records(record_stream(spark, source, max_files_per_trigger)).select(*messages.PARSED_COLUMNS, "reason")
+    stored(spark, positions, POSITIONS)
+    stored(spark, violations, VIOLATIONS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ok = batch.filter(F.col("reason").isNull()).persist()
-        try:
-            idempotent_batch_write(messages.split_positions(ok), positions, batch_id)
-            idempotent_batch_write(messages.split_violations(ok), violations, batch_id)
-        finally:
-            ok.unpersist()
+        with new_rows(batch.filter(F.col("reason").isNull()), batch_id, ledger_of(checkpoint)) as new:
+            idempotent_batch_write(messages.split_positions(new), positions, batch_id)
+            idempotent_batch_write(messages.split_violations(new), violations, batch_id)
 
     return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_late_arrivals(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
-                         threshold_seconds: int = 3600, trigger: dict | None = None):
+                         threshold_seconds: int = 3600, trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None):
     """Append to `sink` every record received more than `threshold_seconds`
     after its capture time (payload date read as UTC)."""
-    from curbwatch.operators.activity import delivery_lag_seconds
-    parsed = messages.decode_records(distinct_records(record_stream(spark, source))) \
-        .filter(F.col("reason").isNull())
-    late = delivery_lag_seconds(parsed).filter(F.col("lag_seconds") > threshold_seconds)
-    return run(late.select("record_id", "drone_id", "event_ts", "received_at", "lag_seconds")
-               .writeStream.format("parquet").option("path", sink).outputMode("append"),
-               checkpoint, trigger)
+    parsed = messages.decode_records(record_stream(spark, source, max_files_per_trigger)).filter(F.col("reason").isNull())
+    late = (delivery_lag_seconds(parsed).filter(F.col("lag_seconds") > threshold_seconds)
+            .select("record_id", "drone_id", "event_ts", "received_at", "lag_seconds"))
+    stored(spark, sink, LATE)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
+            idempotent_batch_write(new, sink, batch_id)
+
+    return run(late.writeStream.foreachBatch(write), checkpoint, trigger)

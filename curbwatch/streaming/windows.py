@@ -1,90 +1,107 @@
-"""Event-time aggregates over the telemetry stream: hourly code counts,
-drone patrol sessions and the fleet's last positions."""
+"""Aggregates over the telemetry stream: hourly code counts, drone patrol
+sessions and the fleet's last positions.
+
+Each micro-batch stores what its new records add: counts per hour, pieces of
+sessions.  These add up in any order, so a record counts however late it comes,
+and what it changes is corrected when the table is read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbwatch.operators import messages
-from curbwatch.streaming.common import (distinct_records, idempotent_batch_write, read_state,
-                                        record_stream, run)
-
-WINDOW_ALLOWANCE = "10 minutes"
-SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+from curbwatch.streaming.common import idempotent_batch_write, ledger_of, new_rows, record_stream, run, stored
 
+# A window or session is closed once a record received so long after its end has been read.
+CLOSING_ALLOWANCE = "INTERVAL 10 MINUTES"
+SESSION_GAP = "INTERVAL 30 MINUTES"
+FLEET_BUCKETS = 64
 
-def parsed_stream(spark: SparkSession, source: str | DataFrame, allowance: str = WINDOW_ALLOWANCE,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct parsed records; the watermark on receipt time trails by `allowance`."""
-    d = messages.decode_records(distinct_records(record_stream(spark, source, max_files_per_trigger),
-                                                 allowance))
-    return d.filter(F.col("reason").isNull())
+COUNTS = "window_start timestamp, violation_code int, n long, newest timestamp"
+SESSION_PIECES = "drone_id string, first timestamp, last timestamp, records long, violations long, newest timestamp"
+FLEET = "drone_id string, record_id long, received_at timestamp, date string, latitude double, longitude double"
 
 
-def hourly_code_counts(parsed: DataFrame) -> DataFrame:
-    """Records per violation code in each UTC hour of receipt; a window is
-    emitted once, when the watermark passes its end."""
-    return (parsed.filter(F.col("violation_code").isNotNull())
-            .groupBy(F.window("received_at", "1 hour").alias("w"), "violation_code")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "violation_code", "n"))
+def parsed_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parsed records in the order read, copies included."""
+    return messages.decode_records(record_stream(spark, source, max_files_per_trigger)).filter(F.col("reason").isNull())
 
 
-def stream_violation_counts_hourly(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
+def stream_violation_counts_hourly(spark: SparkSession, source: str | DataFrame, counts: str, checkpoint: str,
                                    trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    return run(hourly_code_counts(parsed_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-               .writeStream.format("parquet").option("path", sink).outputMode("append"),
-               checkpoint, trigger)
-
-
-def open_hourly_counts(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still open in the query state (not yet emitted).  Together with
-    the emitted windows they give the counts of every record read so far."""
-    st = read_state(spark, checkpoint, "stateStoreSave")
-    if st is None:
-        return None
-    return st.select(F.col("key.window.start").alias("window_start"),
-                     F.col("key.window.end").alias("window_end"),
-                     F.col("key.violation_code").alias("violation_code"),
-                     F.col("value.count").alias("n"))
-
-
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Sessions still open in the query state (not yet emitted)."""
-    st = read_state(spark, checkpoint, "sessionWindow")
-    if st is None:
-        return None
-    # The stored aggregation buffers are both named "count": rename them by
-    # position with a struct cast.
-    renamed = ("struct<drone_id:string,s:struct<start:timestamp,end:timestamp>,"
-               "records:bigint,violations:bigint>")
-    v = st.select(F.col("value").cast(renamed).alias("v")).select("v.*")
-    return v.select("drone_id", F.col("s.start").alias("session_start"),
-                    (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
-                    "records", "violations")
-
-
-def drone_sessions(parsed: DataFrame) -> DataFrame:
-    """Patrol sessions per drone: records closer than 30 minutes apart belong
-    together; a gap of 30 minutes or more starts a new session.  Spark merges
-    session windows that touch, so the window gap is 30 minutes less one
-    microsecond and the end is shifted back by that microsecond."""
-    gap = f"{SESSION_GAP_MICROS - 1} microseconds"
-    s = (parsed.filter(F.col("drone_id").isNotNull())
-         .groupBy("drone_id", F.session_window("received_at", gap).alias("s"))
-         .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("has_violation")).alias("violations")))
-    return s.select("drone_id", F.col("s.start").alias("session_start"),
-                    (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
-                    "records", "violations")
-
-
-def stream_drone_sessions(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
+    """Records per violation code in each UTC hour of receipt; read with `hourly_counts`."""
+    coded = (parsed_stream(spark, source, max_files_per_trigger).filter(F.col("violation_code").isNotNull())
+             .select("record_id", "received_at", "violation_code"))
+    stored(spark, counts, COUNTS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
+            added = new.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "violation_code").agg(
+                F.count(F.lit(1)).alias("n"), F.max("received_at").alias("newest"))
+            idempotent_batch_write(added, counts, batch_id)
+
+    return run(coded.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def _closed(rows: DataFrame, end: Column) -> DataFrame:
+    """Only the rows whose `end` some record has passed by the closing allowance."""
+    newest = rows.agg(F.max("newest")).first()[0]
+    return rows.filter(end + F.expr(CLOSING_ALLOWANCE) <= F.lit(newest))
+
+
+def hourly_counts(spark: SparkSession, counts: str, closed_only: bool = False) -> DataFrame:
+    """One row per hour and code with everything read so far, or only the hours that have closed."""
+    rows = stored(spark, counts, COUNTS)
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    rows = _closed(rows, end) if closed_only else rows
+    return (rows.groupBy("window_start", "violation_code").agg(F.sum("n").alias("n"))
+            .select("window_start", end.alias("window_end"), "violation_code", "n"))
+
+
+def merge_sessions(pieces: DataFrame) -> DataFrame:
+    """Join pieces of sessions (first and last record, counts) of a drone that lie
+    less than the session gap apart.  A piece has no such gap inside, so pieces of
+    any records in any order give the sessions of them all."""
+    earlier = Window.partitionBy("drone_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("drone_id").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
+    starts = F.coalesce(F.col("first") >= F.max("last").over(earlier) + F.expr(SESSION_GAP), F.lit(True))
+    return (pieces.withColumn("starts", starts.cast("int")).withColumn("session", F.sum("starts").over(upto))
+            .groupBy("drone_id", "session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"),
+                 F.sum("violations").alias("violations"), F.max("newest").alias("newest")).drop("session"))
+
+
+def session_pieces(records: DataFrame) -> DataFrame:
+    """Pieces of sessions from records.  Records of one drone are first summed by
+    five-minute slot, which the gap can't split, so a busy drone is a few rows."""
+    slots = records.groupBy("drone_id", F.window("received_at", "5 minutes").alias("slot")).agg(
+        F.min("received_at").alias("first"), F.max("received_at").alias("last"), F.count(F.lit(1)).alias("records"),
+        F.count_if("has_violation").alias("violations"), F.max("received_at").alias("newest"))
+    return merge_sessions(slots.drop("slot"))
+
+
+def stream_drone_sessions(spark: SparkSession, source: str | DataFrame, sessions: str, checkpoint: str,
                           trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    return run(drone_sessions(parsed_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
-               .writeStream.format("parquet").option("path", sink).outputMode("append"),
-               checkpoint, trigger)
+    """Patrol sessions per drone: records less than 30 minutes apart belong
+    together; read with `drone_sessions`."""
+    flown = (parsed_stream(spark, source, max_files_per_trigger).filter(F.col("drone_id").isNotNull())
+             .select("record_id", "received_at", "drone_id", "has_violation"))
+    stored(spark, sessions, SESSION_PIECES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
+            idempotent_batch_write(session_pieces(new), sessions, batch_id)
+
+    return run(flown.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def drone_sessions(spark: SparkSession, sessions: str, closed_only: bool = False) -> DataFrame:
+    """Every session with everything read so far, or only those that have closed."""
+    end = F.col("last") + F.expr(SESSION_GAP)
+    rows = merge_sessions(stored(spark, sessions, SESSION_PIECES))
+    rows = _closed(rows, end) if closed_only else rows
+    return rows.select("drone_id", F.col("first").alias("session_start"), end.alias("session_end"), "records", "violations")
 
 
 def latest_positions(parsed: DataFrame) -> DataFrame:
@@ -100,18 +117,30 @@ def fleet_last_position(spark: SparkSession, source: str | DataFrame, table: str
                         trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Keep a table keyed by drone with its latest known position.
 
-    The latest row per drone lives in the query state; each micro-batch
-    writes the whole (fleet-sized) table as a new version, idempotently."""
-    latest = latest_positions(parsed_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
+    A maximum needs no memory of the records seen: each micro-batch rewrites
+    only the buckets of drones that it heard from."""
+    parsed = parsed_stream(spark, source, max_files_per_trigger)
+    current_fleet(spark, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        idempotent_batch_write(batch, table, batch_id)
+        bucket = F.pmod(F.hash("drone_id"), F.lit(FLEET_BUCKETS)).alias("bucket")
+        heard = latest_positions(batch).select("*", bucket).persist()
+        # At most FLEET_BUCKETS rows.
+        held = _fleet(spark, table).join(F.broadcast(heard.select("bucket").distinct()), "bucket", "left_semi")
+        latest = latest_positions(heard.unionByName(held)).select("*", bucket).checkpoint()  # read before it is overwritten
+        (latest.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
+        heard.unpersist()
+
+    return run(parsed.writeStream.foreachBatch(write), checkpoint, trigger)
+
 
-    return run(latest.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
+def _fleet(spark: SparkSession, table: str) -> DataFrame:
+    schema = f"{FLEET}, bucket int"
+    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket").parquet(table)
+    return spark.read.schema(schema).parquet(table)
 
 
 def current_fleet(spark: SparkSession, table: str) -> DataFrame:
-    """The newest version of the fleet table."""
-    t = spark.read.parquet(table)
-    newest = t.select(F.max("batch_id")).scalar()
-    return t.filter(F.col("batch_id") == newest).drop("batch_id")
+    """The latest position of every drone heard so far."""
+    return _fleet(spark, table).drop("bucket")

@@ -61,3 +61,13 @@ def test_split_layouts(spark, odd):
     assert messages.split_positions(parsed).count() == n
     assert (messages.split_violations(parsed).count()
             == parsed.filter(F.col("has_violation")).count())
+
+
+def test_only_one_whole_object_is_accepted(spark):
+    good = '{"DroneId":"1"}'
+    # Made-up payloads that go on after the object, or don't end.
+    cases = {good: True, good + " \n": True, good + "]": False, good + "] junk": False, good + "," + good + "] x": False, good + "," + good: False,
+             good + "} x": False, good + "}": False, good[:-1]: False, '{"DroneId":"1","x":[1,2]}': True, "{}": True}
+    rows = spark.createDataFrame([(k, None, bytearray(text.encode())) for k, text in enumerate(cases)], "record_id long, received_at timestamp, value binary")
+    got = {r.record_id: r.reason is None for r in messages.decode_records(rows).collect()}
+    assert list(cases.values()) == [got[k] for k in range(len(cases))]

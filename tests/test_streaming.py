@@ -1,5 +1,5 @@
-"""Streaming jobs: the final result equals the batch result, a restart
-neither loses nor repeats rows, and a replayed micro-batch writes nothing twice."""
+"""Streaming jobs: the final result equals the batch result in whatever order
+records come, a restart neither loses nor repeats rows, and a replayed micro-batch writes nothing twice."""
 
 import collections
 import os
@@ -132,13 +132,13 @@ def test_hourly_counts_and_sessions(spark, small, two_part_log, tmp_path):
         if step == 0:
             add_second()
     parsed = messages.parse_messages(read_table(spark, small, "drone_messages"))
-    counts = spark.read.parquet(hc).unionByName(windows.open_hourly_counts(spark, ck1))
+    counts = windows.hourly_counts(spark, hc)
     want = (parsed.filter(F.col("violation_code").isNotNull())
             .groupBy(F.window("received_at", "1 hour").alias("w"), "violation_code").count()
             .select(F.col("w.start").alias("window_start"), "violation_code", F.col("count").alias("n")))
     assert _rows(counts, ["window_start", "violation_code", "n"]) == _rows(want)
 
-    sessions = spark.read.parquet(ss).unionByName(windows.open_sessions(spark, ck2))
+    sessions = windows.drone_sessions(spark, ss)
     by_drone = collections.defaultdict(list)
     for r in parsed.filter(F.col("drone_id").isNotNull()).collect():
         by_drone[r.drone_id].append((r.received_at, r.has_violation))
@@ -194,3 +194,70 @@ def test_bounded_runs_over_a_spread_log(spark, small):
     flat_cols = ["drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude"]
     assert _rows(streams.stream_ingest(spark, small), flat_cols) == \
         _rows(messages.flatten_messages(messages.parse_messages(records)), flat_cols)
+
+
+def test_late_records_count_in_every_stream(spark, odd, tmp_path):
+    """Three days of the log out of receipt order, a file per trigger, with a stop in between."""
+    src, at = str(tmp_path / "log"), lambda name: str(tmp_path / name)
+    days = read_table(spark, odd, "drone_messages").filter("received_at >= '2023-04-10' and received_at < '2023-04-13'")
+    odd = at("days")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")  # as in the given log
+    days.orderBy(F.xxhash64("record_id", "value")).coalesce(1).write.parquet(f"{odd}/drone_messages.parquet")
+    parts = _split_log(odd, src, 4)
+    for half in (parts[:2], parts[2:]):
+        for piece, path in half:
+            pq.write_table(piece, path)
+        one = {"max_files_per_trigger": 1}
+        ingest.read_message_stream(spark, src, at("records"), at("c1"), **one)
+        ingest.stream_ingest(spark, src, at("lake"), at("quarantine"), at("c2"), **one)
+        ingest.write_split_tables(spark, src, at("positions"), at("violations"), at("c3"), **one)
+        ingest.stream_late_arrivals(spark, src, at("late"), at("c4"), **one)
+        windows.stream_violation_counts_hourly(spark, src, at("hourly"), at("c5"), **one)
+        windows.stream_drone_sessions(spark, src, at("sessions"), at("c6"), **one)
+        windows.fleet_last_position(spark, src, at("fleet"), at("c7"), **one)
+        alerts.stream_alerts(spark, src, at("outbox"), at("c8"), **one)
+        alerts.stream_alert_inbox(spark, at("outbox"), at("inbox"), at("c9"), trigger=ONE)
+    records = read_table(spark, odd, "drone_messages")
+    parsed = messages.parse_messages(records).persist()
+    read = lambda name: spark.read.parquet(at(name))
+    assert read("records").count() == records.select("record_id").distinct().count()
+    assert _rows(read("lake"), ["record_id", "drone_id", "date"]) == _rows(parsed, ["record_id", "drone_id", "date"])
+    assert _rows(read("quarantine"), ["record_id", "reason"]) == _rows(messages.message_rejects(records), ["record_id", "reason"])
+    assert _rows(read("positions"), ["record_id", "date"]) == _rows(parsed, ["record_id", "date"])
+    assert _rows(read("late"), ["record_id"]) == _rows(delivery_lag_seconds(parsed).filter("lag_seconds > 3600"), ["record_id"])
+    counted = parsed.filter("violation_code is not null")
+    assert windows.hourly_counts(spark, at("hourly")).agg(F.sum("n")).first()[0] == counted.count()
+    flown = parsed.filter("drone_id is not null")
+    one_go = windows.merge_sessions(windows.session_pieces(flown))
+    assert _rows(windows.drone_sessions(spark, at("sessions")), ["drone_id", "session_start", "records", "violations"]) == \
+        _rows(one_go, ["drone_id", "first", "records", "violations"])
+    assert _rows(windows.current_fleet(spark, at("fleet"))) == _rows(windows.latest_positions(parsed))
+    env = alert_ops.distinct_alerts(alert_ops.alert_envelopes(records))
+    assert _rows(read("outbox"), ["dedup_id", "body"]) == _rows(env, ["dedup_id", "body"])
+    dismissals = spark.createDataFrame([], "body string, dismissed_at timestamp")
+    assert _rows(alerts.open_alerts(spark, at("inbox"), dismissals)) == _rows(alert_ops.open_inbox(env, dismissals), ["body", "first_seen"])
+    closed = windows.hourly_counts(spark, at("hourly"), closed_only=True)
+    assert 0 < closed.count() < windows.hourly_counts(spark, at("hourly")).count()
+
+
+def test_a_log_without_alerts_or_violations(spark, small, tmp_path):
+    src, at = str(tmp_path / "log"), lambda name: str(tmp_path / name)
+    quiet = messages.parse_messages(read_table(spark, small, "drone_messages")).filter("not has_violation").select("record_id")
+    read_table(spark, small, "drone_messages").join(quiet, "record_id", "left_semi").limit(50).write.parquet(src)
+    ingest.write_split_tables(spark, src, at("positions"), at("violations"), at("c1"))
+    alerts.stream_alerts(spark, src, at("outbox"), at("c2"))
+    alerts.stream_alert_inbox(spark, at("outbox"), at("inbox"), at("c3"), trigger=ONE)
+    assert alerts.open_alerts(spark, at("inbox"), read_table(spark, small, "alert_dismissals")).count() == 0
+    from curbwatch.streaming.common import stored
+    assert stored(spark, at("violations"), ingest.VIOLATIONS).count() == 0 < stored(spark, at("positions"), ingest.POSITIONS).count()
+
+
+def test_an_earlier_arrival_lowers_first_seen(spark, tmp_path):
+    from datetime import datetime
+    inbox, outbox, ck = (str(tmp_path / name) for name in ("inbox", "outbox", "ck"))
+    dismissals = spark.createDataFrame([], "body string, dismissed_at timestamp")
+    for batch, minute in enumerate((30, 5, 45)):
+        spark.createDataFrame([("1", "1", "made-up alert", datetime(2023, 4, 1, 10, minute), batch)], "group_id string, dedup_id string, body string, received_at timestamp, batch_id long") \
+            .write.mode("append").partitionBy("batch_id").parquet(outbox)
+        alerts.stream_alert_inbox(spark, outbox, inbox, ck, trigger=ONE)
+    assert [r.first_seen.minute for r in alerts.open_alerts(spark, inbox, dismissals).collect()] == [5]
