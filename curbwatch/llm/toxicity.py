@@ -119,11 +119,13 @@ def fit(docs: Documents, labels: np.ndarray) -> Linear:
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     """The probability from which on calling documents positive gives the best F1."""
+    if not labels.any():
+        return 1.0
     order = np.argsort(-scores)
     hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
+    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
     at = int(f1.argmax())
-    return float(scores[order[at:at + 2]].mean()) if labels.any() else 1.0
+    return float(scores[order[at:at + 2]].mean())
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], max_labelled: int = MAX_LABELLED) -> list[Linear]:
