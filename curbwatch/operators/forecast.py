@@ -45,9 +45,10 @@ def forecast_week(counts: DataFrame, anchors: DataFrame, weeks: int = 4) -> Data
                     F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast")))
 
 
-def anchor_hours(counts: DataFrame, quantile: float = 0.999) -> DataFrame:
-    """Per source, the hour the forecast starts after: a high quantile of the
-    hours with rows, so a few typo dates far in the future do not move it."""
-    return (counts.groupBy("source")
-            .agg(F.percentile_approx(F.unix_seconds("hour_start"), quantile, 10000).alias("s"))
-            .select("source", F.date_trunc("hour", F.timestamp_seconds("s")).alias("anchor_hour")))
+def anchor_hours(counts: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per source, the hour the forecast starts after: its latest hour with rows
+    that is not later than its newest delivery.  Data can't be younger than its
+    delivery, so typo dates in the future don't count.  `delivered` holds
+    (source, delivery_hour), one row per source."""
+    return (counts.join(F.broadcast(delivered), "source").where("hour_start <= delivery_hour")
+            .groupBy("source").agg(F.max("hour_start").alias("anchor_hour")))

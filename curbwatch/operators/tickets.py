@@ -125,9 +125,10 @@ def rejects(raw: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "line_no", "reject_reason", "line"))
 
 
-def observation_lines(rows: DataFrame) -> DataFrame:
-    """The lake's ';' line of each backfilled ticket (drone and image ids empty)."""
-    return rows.select("line_id", observation_line(
+def observation_lines(rows: DataFrame, *keep: str) -> DataFrame:
+    """The lake's ';' line of each backfilled ticket (drone and image ids empty),
+    with the columns `keep`."""
+    return rows.select("line_id", *keep, observation_line(
         ["drone_id", "violation_id", "image_id", "violation_code", "date", "latitude", "longitude"]
     ).alias("line"))
 

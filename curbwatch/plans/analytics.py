@@ -9,6 +9,7 @@ from curbwatch.functions.geo import strictly_inside
 from curbwatch.operators import clustering, forecast
 from curbwatch.plans.lake import curated
 from curbwatch.session import shared_dir
+from curbwatch.sources.tables import read_table
 
 
 def violation_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
@@ -26,4 +27,7 @@ def violation_volume_forecast(spark: SparkSession, base: str, weeks: int = 4) ->
     shared_dir(spark)
     c = curated(spark, base).filter(F.col("violation_id").isNotNull())
     counts = forecast.hourly_counts(c).checkpoint(eager=True)
-    return forecast.forecast_week(counts, forecast.anchor_hours(counts), weeks=weeks)
+    delivered = (read_table(spark, base, "lake_lines")
+                 .groupBy(F.when(F.col("bucket") == "drone-lake", "drones").otherwise("tickets").alias("source"))
+                 .agg(F.max(F.try_to_timestamp(F.substring("object_key", 1, 13), F.lit("yyyy/MM/dd/HH"))).alias("delivery_hour")))
+    return forecast.forecast_week(counts, forecast.anchor_hours(counts, delivered), weeks=weeks)

@@ -83,7 +83,7 @@ def write_backfill(exports: DataFrame, precincts: DataFrame, out: str) -> dict[s
     try:
         rows = ops.backfill(raw, precincts)
         paths = {"lake": f"{out}/lake", "rows": f"{out}/rows", "rejects": f"{out}/rejects"}
-        (ops.observation_lines(rows).join(rows.select("line_id", "source_file"), "line_id")
+        (ops.observation_lines(rows, "source_file")
          .select("source_file", "line")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").text(paths["lake"]))

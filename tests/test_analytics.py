@@ -45,3 +45,16 @@ def test_forecast_on_lake(spark, odd):
     per = {r.source: r.n for r in got.groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert per and all(v == 168 for v in per.values())
     assert got.filter(F.col("forecast") < 0).count() == 0
+
+
+def test_forecast_starts_after_the_last_delivered_hour(spark):
+    day = dt.datetime(2023, 6, 30)
+    counts = spark.createDataFrame([("tickets", day - dt.timedelta(hours=h), 5) for h in range(3000)] + [
+        ("tickets", day + dt.timedelta(hours=5), 1), ("tickets", dt.datetime(2044, 1, 1), 1)], "source string, hour_start timestamp, n long")
+    delivered = spark.createDataFrame([("tickets", day + dt.timedelta(hours=9))], "source string, delivery_hour timestamp")
+    assert forecast.anchor_hours(counts, delivered).first().anchor_hour == day + dt.timedelta(hours=5)
+
+
+def test_no_points_give_no_hotspots(spark):
+    from curbwatch.operators.clustering import violation_hotspots
+    assert violation_hotspots(spark.createDataFrame([], "latitude double, longitude double")).collect() == []
