@@ -13,23 +13,20 @@ the model can outgrow any machine, and no task holds more than a block's share."
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEPTH = 5
-BLOCK_BYTES = 32_000_000
-_CHUNK = 2_000_000
+BLOCK_BYTES = 20_000_000
+_CHUNK = 500_000
 EDGE = 0xFF  # before and after each text; no byte of UTF-8
-END_WORD = b"\n"  # the end of a text as a token; no word holds white space
+END_WORD = -1  # key of the end of a text, which counts as a word
 _TOP = 2  # contexts up to this depth - 1 are weighed last, in one small table
 _U = np.uint64
 
@@ -51,7 +48,7 @@ def _contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[own], starts
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _chunks(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
     chunk, size = [], 0
     for text in texts:
         chunk.append(text)
@@ -63,35 +60,66 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, inverse = np.unique(keys, return_inverse=True)
-    return unique, np.bincount(inverse, counts, len(unique)).astype(np.int64)
-
-
-def word_key(word: bytes) -> int:
-    """A word's key: negative, so that it never equals that of a context."""
-    return -1 - (xxhash.xxh64_intdigest(word) >> 1)
+class _Counts:
+    """Sums counts by key.  Sorts what has come in whenever that outgrows the sums."""
+
+    def __init__(self) -> None:
+        self.keys, self.n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._new: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> None:
+        self._new.append((keys, n))
+        if sum(len(k) for k, _ in self._new) > 300_000 + len(self.keys) // 2:
+            self.settle()
+
+    def settle(self) -> _Counts:
+        keys = np.concatenate([self.keys, *(k for k, _ in self._new)])
+        n = np.concatenate([self.n, *(n for _, n in self._new)])
+        self._new.clear()
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        self.keys, self.n = keys[first], np.add.reduceat(n, first)
+        return self
+
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_BYTES = np.random.default_rng(2).integers(1, 2**63, 256, dtype=_U)
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of several texts, each text's followed by END_WORD, and
+    where each text begins in them.  A key is a hash below END_WORD, so that it
+    never equals that of a context."""
+    joined = np.frombuffer(b"\n".join(t.lower() for t in texts) + b"\n", np.uint8)
+    filled = ~_SPACE[joined]
+    begins = filled & np.concatenate([[True], ~filled[:-1]])
+    starts = np.flatnonzero(begins)
+    edges = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    if len(starts):
+        letters = np.flatnonzero(filled)
+        offsets = letters - starts[np.cumsum(begins)[letters] - 1]
+        with np.errstate(over="ignore"):
+            powers = np.cumprod(np.full(int(offsets.max()) + 1, 0x9E3779B97F4A7C15, _U))
+            hashes = np.add.reduceat(_BYTES[joined[letters]] * powers[offsets], np.flatnonzero(offsets == 0))
+            hashes = (hashes ^ hashes >> _U(32)) * _U(0xBF58476D1CE4E5B9)
+        keys = -2 - ((hashes ^ hashes >> _U(29)) >> _U(2)).astype(np.int64)
+    else:
+        keys = np.zeros(0, np.int64)
+    return np.insert(keys, edges, END_WORD), np.concatenate([[0], edges[:-1] + np.arange(1, len(texts))])
 
 
 def _asked(block: pa.Table) -> pa.Table:
     """The distinct contexts and words of a block with their training counts."""
-    train = [t or b"" for t, held in zip(block["text"].to_pylist(), block["held_out"].to_pylist()) if not held]
-    other = [t or b"" for t, held in zip(block["text"].to_pylist(), block["held_out"].to_pylist()) if held]
-    keys, counts = [], []
-    for texts, learn in ((train, 1), (other, 0)):
-        for chunk in _chunks(texts):
-            found, n = np.unique(_contexts(chunk)[0], return_counts=True)
-            keys.append(found)
-            counts.append(n * learn)
-    contexts, n = _summed(np.concatenate(keys), np.concatenate(counts)) if keys else (np.zeros(0, _U), np.zeros(0, np.int64))
-    words: Counter = Counter(chain.from_iterable(text.lower().split() for text in train))
-    words[END_WORD] = len(train)
-    for word in chain.from_iterable(text.lower().split() for text in other):
-        words.setdefault(word, 0)
-    ids = np.fromiter(map(word_key, words), np.int64, len(words))
-    both = np.concatenate([contexts.astype(np.int64), ids])
-    return pa.table({"block": pa.array(np.full(len(both), block["block"][0].as_py(), np.int32)), "key": both,
-                     "n": np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))])})
+    counts = _Counts()
+    counts.add(np.array([END_WORD]), np.array([0]))
+    for held in (False, True):
+        for chunk in _chunks(text for text, other in _texts(block) if other == held):
+            for found in (_contexts(chunk)[0].astype(np.int64), _words(chunk)[0]):
+                unique, n = np.unique(found, return_counts=True)
+                counts.add(unique, n * (not held))
+    counts.settle()
+    return pa.table({"block": pa.array(np.full(len(counts.keys), block["block"][0].as_py(), np.int32)), "key": counts.keys, "n": counts.n})
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -203,33 +231,30 @@ def context_scores(contexts: DataFrame) -> DataFrame:
     return leaves.join(F.broadcast(root), "last").select("key", F.aggregate(bits, F.lit(0.0), lambda a, b: a + b).alias("value"))
 
 
+def _texts(block: pa.Table) -> Iterator[tuple[bytes, bool]]:
+    for batch in block.select(["text", "held_out"]).to_batches(max_chunksize=256):
+        for text, held in zip(batch.column(0), batch.column(1)):
+            yield text.as_py() or b"", held.as_py()
+
+
 def _scored(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Scores of a block's documents from the answers for its contexts and words."""
+    if not len(docs):  # a block that no document fell into still gets the totals
+        return pa.table({"doc_id": pa.array([], pa.int64()), "held_out": pa.array([], pa.bool_()), **{
+            name: pa.array([], pa.int64()) for name in ("n_tokens", "n_known", "train_tokens")}, **{
+            name: pa.array([], pa.float64()) for name in ("base_score", "score")}})
     total = answers.filter(pc.is_valid(answers["train_tokens"])).slice(0, 1).to_pylist()[0]
-    answers = answers.filter(pc.is_valid(answers["key"]))
-    order = np.argsort(answers["key"].to_numpy())
-    keys, values = answers["key"].to_numpy()[order], answers["value"].to_numpy()[order]
     n, distinct = total["train_tokens"], total["train_distinct"]
-    first = int(np.searchsorted(keys, 0))
-    contexts, logs = pd.Index(keys[first:].astype(_U)), values[first:]
-    counts = dict(zip(keys[:first].tolist(), values[:first].tolist()))
-
-    class Seen(dict):
-        """Training count of a word, looked up once."""
-
-        def __missing__(self, word: bytes) -> float:
-            self[word] = n = counts[word_key(word)]
-            return n
-
-    seen, parts = Seen(), []
-    for chunk in _chunks([t or b"" for t in docs["text"].to_pylist()]):
+    answers = answers.select(["key", "value"]).filter(pc.is_valid(answers["key"])).sort_by("key")
+    keys, values = answers["key"].to_numpy(), answers["value"].to_numpy()
+    places, parts = pd.Index(keys), []
+    for chunk in _chunks(text for text, _ in _texts(docs)):
         found, starts = _contexts(chunk)
-        score = np.add.reduceat(logs[contexts.get_indexer(found)], starts)
-        tokens = [[*map(seen.__getitem__, text.lower().split()), seen[END_WORD]] for text in chunk]
-        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        starts = np.cumsum(lengths) - lengths
-        c = np.fromiter(chain.from_iterable(tokens), np.float64, int(lengths.sum()))
+        score = np.add.reduceat(values[places.get_indexer(found.astype(np.int64))], starts)
+        words, starts = _words(chunk)
+        c = values[places.get_indexer(words)]
         base = np.add.reduceat(np.log10((c + 0.5) / (n + 0.5 * (distinct + 1))), starts)
+        lengths = np.diff(np.append(starts, len(words)))
         parts.append((lengths, np.add.reduceat((c > 0).astype(np.int64), starts), np.full(len(chunk), n), base, score))
     names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], **dict(zip(names, map(np.concatenate, zip(*parts))))})
@@ -249,11 +274,14 @@ def score_documents(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     blocks = size // block_bytes + 1
     dealt = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), F.coalesce("held_out", F.lit(False)).alias("held_out"),
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")).repartition("block")
-    asked = dealt.groupBy("block").applyInArrow(_asked, "block int, key long, n long").repartition("key")
-    counts = asked.groupBy("key").agg(F.sum("n").alias("n"))
-    words = counts.where("key < 0").select("key", F.col("n").cast("double").alias("value"))
-    totals = words.agg(F.sum("value").cast("long").alias("train_tokens"), F.count_if(F.col("value") > 0).alias("train_distinct"))
-    answers = asked.select("block", "key").join(context_scores(counts.where("key >= 0")).union(words), "key")
+    asked = dealt.groupBy("block").applyInArrow(_asked, "block int, key long, n long").where("key is not null").repartition("key")
+    # Every use of `asked` reads all its columns, and filters what was summed, so Spark runs and shuffles it once.
+    counts = asked.groupBy("key").agg(F.sum("n").alias("n"), F.count("block").alias("blocks"), F.min("key").alias("id"))
+    words = counts.where("id < 0 and blocks > 0").select("key", F.col("n").cast("double").alias("value"), "blocks")
+    totals = words.where("blocks > 0").agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long").alias("train_tokens"), F.count_if(F.col("value") > 0).alias("train_distinct"))
+    contexts = context_scores(counts.where("id >= 0 and blocks > 0").select("key", "n"))
+    answers = asked.join(contexts.union(words.select("key", "value")), "key").select(
+        "block", "key", F.when(F.col("n").isNotNull(), F.col("value")).alias("value"))
     # Every block also gets the totals, in a row of its own.
     told = answers.select("block", "key", "value", F.lit(None).cast("long").alias("train_tokens"), F.lit(None).cast("long").alias("train_distinct")).union(
         totals.select(F.explode(F.sequence(F.lit(0), F.lit(int(blocks) - 1))), F.lit(None), F.lit(None), "train_tokens", "train_distinct"))
