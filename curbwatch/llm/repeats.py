@@ -22,11 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LENGTH = 50
-GRAM = 16
+GRAM = 20
 BLOCK_BYTES = 24_000_000
 _CHUNK = 2_000_000
 _WHOLE = 2**31 - 1
@@ -41,34 +43,52 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:step - width], x[width - step:]) if step < width else x
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors in an array of bytes: the grams whose
-    hash is the smallest in some stretch of LENGTH bytes."""
-    if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, _U)
+def _hashed_grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each position on."""
     factor, step = _U(0x9E3779B97F4A7C15), 1
     grams = data.astype(_U) + _U(1)
     with np.errstate(over="ignore"):
-        while step < GRAM:  # GRAM is a power of two
+        while 2 * step <= GRAM:
             grams = grams[:-step] * factor + grams[step:]
             factor, step = factor * factor, 2 * step
+        if step < GRAM:  # two that overlap
+            grams = grams[:step - GRAM] * factor + grams[GRAM - step:]
         grams = (grams ^ grams >> _U(29)) * _U(0xBF58476D1CE4E5B9)
-        grams ^= grams >> _U(32)
+        return grams ^ grams >> _U(32)
+
+
+def anchors(grams: np.ndarray) -> np.ndarray:
+    """Positions of the anchors: the grams whose hash is the smallest in some
+    stretch of LENGTH bytes."""
     width = LENGTH - GRAM + 1
+    if len(grams) < width:
+        return np.zeros(0, np.int64)
     edge = np.zeros(width - 1, _U)
     smallest = np.concatenate([edge, _sliding(grams, width, np.minimum), edge])
-    at = np.flatnonzero(_sliding(smallest, width, np.maximum) == grams)
-    return at, grams[at]
+    return np.flatnonzero(_sliding(smallest, width, np.maximum) == grams)
+
+
+def _reign(grams: np.ndarray, at: np.ndarray, way: int) -> np.ndarray:
+    """How many grams before (way -1) or after (1) each anchor have no smaller hash:
+    so far reach the stretches that have it as their anchor."""
+    n, on = np.zeros(len(at), np.int64), np.ones(len(at), bool)
+    for k in range(1, LENGTH - GRAM + 1):
+        other = at + way * k
+        on &= (other >= 0) & (other < len(grams))
+        on &= grams[np.where(on, other, at)] >= grams[at]
+        n += on
+    return n
 
 
 def _chunks(block: pa.Table) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Some rows of a block at a time with their joined bytes, the start of each
-    text, and positions and hashes of their anchors."""
+    text, all grams' hashes, and the positions and texts of the anchors."""
+    unpack = zstandard.ZstdDecompressor().decompress
     rows: list[dict] = []
     size = 0
     for batch in block.to_batches(max_chunksize=256):
         for row in batch.to_pylist():
-            row["text"] = row["text"] or b""
+            row["text"] = unpack(row["text"])
             rows.append(row)
             size += len(row["text"])
             if size >= _CHUNK:
@@ -81,16 +101,18 @@ def _chunks(block: pa.Table) -> Iterator[tuple[list[dict], np.ndarray, np.ndarra
 def _joined(rows: list[dict]) -> tuple[np.ndarray, ...]:
     data = np.frombuffer(b"".join(r["text"] for r in rows), np.uint8)
     starts = np.cumsum([0, *(len(r["text"]) for r in rows)])
-    at, hashes = anchors(data)
+    grams = _hashed_grams(data) if len(data) >= GRAM else np.zeros(0, _U)
+    at = anchors(grams)
     owner = np.searchsorted(starts, at, "right") - 1
     whole = at + GRAM <= starts[owner + 1]  # others reach into the next text
-    return data, starts, at[whole], hashes[whole].astype(np.int64), owner[whole]
+    return data, starts, grams, at[whole], owner[whole]
 
 
 def _asked(block: pa.Table) -> pa.Table:
     """The anchors of a block: one row each, two if several of its documents have it."""
     found = []
-    for rows, _, _, _, hashes, owner in _chunks(block):
+    for rows, _, _, grams, at, owner in _chunks(block):
+        hashes = grams[at].astype(np.int64)
         ids = np.array([r["id_key"] for r in rows], np.int64)[owner]
         order = np.lexsort((ids, hashes))
         hashes, ids = hashes[order], ids[order]
@@ -109,18 +131,19 @@ SUFFIXES = "anchor long, suffix binary, before binary, id_key long, version int,
 
 def _suffixes(block: pa.Table, shared: pa.Table) -> pa.Table:
     """The suffixes at shared anchors, with the bytes before them, backwards.  Both
-    are as long as a stretch of LENGTH bytes around the anchor can reach.
+    reach as far as the stretches of LENGTH bytes that have this anchor.
     Copies of an earlier document, listed without an anchor, have none."""
     copies = set(map(tuple, shared.filter(pc.is_null(shared["anchor"])).select(["id_key", "version"]).to_pandas().itertuples(index=False)))
     keys = np.unique(shared["anchor"].drop_null().to_numpy())
     out: dict[str, list] = {c.split()[0]: [] for c in SUFFIXES.split(", ")}
-    for rows, data, starts, at, hashes, owner in _chunks(block):
+    for rows, data, starts, grams, at, owner in _chunks(block):
+        hashes = grams[at].astype(np.int64)
         fresh = np.array([(r["id_key"], r["version"]) not in copies for r in rows])
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         wanted = fresh[owner] & (keys[place] == hashes) if len(keys) else np.zeros(len(at), bool)
         at, owner = at[wanted], owner[wanted]
         joined = data.tobytes()
-        low, high = np.maximum(starts[owner], at - (LENGTH - GRAM)), np.minimum(starts[owner + 1], at + LENGTH)
+        low, high = np.maximum(starts[owner], at - _reign(grams, at, -1)), np.minimum(starts[owner + 1], at + GRAM + _reign(grams, at, 1))
         out["anchor"].append(pa.array(hashes[wanted]))
         out["suffix"].append(pa.array([joined[a:b] for a, b in zip(at.tolist(), high.tolist())], pa.binary()))
         out["before"].append(pa.array([joined[a:b][::-1] for a, b in zip(low.tolist(), at.tolist())], pa.binary()))
@@ -245,9 +268,10 @@ def _cleaned(digest: bool):
         order = spans.sort_by([("id_key", "ascending"), ("version", "ascending")]) if len(spans) else spans
         ids, versions, first, last = (order[c].to_numpy() for c in ("id_key", "version", "first", "last"))
         rows = []
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in docs.to_batches(max_chunksize=256):
             for row in batch.to_pylist():
-                text = row["text"] or b""
+                text = unpack(row["text"])
                 a, b = np.searchsorted(ids, row["id_key"], "left"), np.searchsorted(ids, row["id_key"], "right")
                 own = versions[a:b] == row["version"]
                 found = [(x, min(y, len(text))) for x, y in zip(first[a:b][own].tolist(), last[a:b][own].tolist()) if len(text) >= LENGTH]
@@ -259,6 +283,13 @@ def _cleaned(digest: bool):
     return clean
 
 
+@F.arrow_udf(returnType=T.BinaryType())
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts are moved once and kept for three uses; compressed, they take half the room."""
+    pack = zstandard.ZstdCompressor(write_content_size=True).compress
+    return pa.array([pack(t.as_py() or b"") for t in texts], pa.binary())
+
+
 def remove_repeats(docs: DataFrame, digest: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each document's removed spans (in bytes) and what is left of its text.
 
@@ -269,8 +300,8 @@ def remove_repeats(docs: DataFrame, digest: bool = False, block_bytes: int = BLO
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(size // block_bytes + 1)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id_key"),
-                        F.hash("text").alias("version"), F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int").alias("block"), "text")
-    dealt = keyed.withColumn("text", F.col("text").cast("binary")).repartition("block")
+                        F.pmod(F.hash("text"), F.lit(128)).alias("version"), F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int").alias("block"), "text")
+    dealt = keyed.withColumn("text", _packed(F.col("text").cast("binary"))).repartition("block")
     own = keyed.where(F.octet_length("text") >= LENGTH).select("block", "id_key", "version", F.xxhash64("text").alias("text_key"))
     earliest = own.groupBy("text_key").agg(F.min("id_key").alias("earliest"), F.max("id_key").alias("latest")).where("earliest < latest")
     copies = own.join(earliest, "text_key").where("id_key > earliest").select("block", "id_key", "version")
