@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.operators import activity, distribution, messages
-from curbwatch.session import use_utc
-from curbwatch.sources.tables import read_table
+from curbwatch.session import run_dir, use_utc
+from curbwatch.sources.tables import read_table, store
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
@@ -27,7 +27,9 @@ def parse_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return messages.message_rejects(records(spark, base))
+    """Store the records that do not parse in a quarantine table of this run and
+    return its rows."""
+    return store(messages.message_rejects(records(spark, base)), f"{run_dir(spark, 'message_rejects')}/quarantine")
 
 
 def flatten_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.operators import tickets as ops
 from curbwatch.session import run_dir, use_utc
-from curbwatch.sources.tables import read_table
+from curbwatch.sources.tables import read_table, store
 
 
 def raw_tickets(spark: SparkSession, base: str) -> DataFrame:
@@ -29,7 +29,12 @@ def extract_ticket_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_tickets(spark: SparkSession, base: str) -> DataFrame:
-    return ops.validate_tickets(raw_tickets(spark, base))
+    """Store the rejected lines with their reason in a rejects table of this run
+    and return them, as stored, after the accepted ones."""
+    raw = raw_tickets(spark, base)
+    rejects = store(ops.rejects(raw), f"{run_dir(spark, 'validate_tickets')}/rejects")
+    return (ops.validate_tickets(raw).filter(F.col("accepted"))
+            .union(rejects.select("line_id", F.lit(False).alias("accepted"), "reject_reason")))
 
 
 def check_ticket_times(spark: SparkSession, base: str) -> DataFrame:
@@ -66,7 +71,10 @@ def top_codes_per_precinct(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ticket_observation_lines(spark: SparkSession, base: str) -> DataFrame:
-    return ops.observation_lines(backfill_rows(spark, base))
+    """Store the observation lines with their export file in a ticket lake table
+    of this run and return them from there."""
+    lines = ops.observation_lines(backfill_rows(spark, base), "source_file")
+    return store(lines, f"{run_dir(spark, 'ticket_observation_lines')}/lake").select("line_id", "line")
 
 
 def write_backfill(exports: DataFrame, precincts: DataFrame, out: str) -> dict[str, str]:

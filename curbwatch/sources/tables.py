@@ -25,3 +25,10 @@ def read_table(spark: SparkSession, base: str, name: str, parallel: bool = False
     the scan.  `parallel` spreads a scan with too few partitions (see `spread`)."""
     df = spark.read.parquet(table_path(base, name))
     return spread(df) if parallel else df
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as a new table at `path`, which must not exist yet, and return
+    the rows stored there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

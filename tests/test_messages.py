@@ -1,8 +1,11 @@
 """Telemetry parsing against an independent Python parser."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from curbwatch.operators import messages, observations
+from curbwatch.plans import telemetry
 from curbwatch.sources.tables import read_table
 from tests import reference as ref
 
@@ -71,3 +74,13 @@ def test_only_one_whole_object_is_accepted(spark):
     rows = spark.createDataFrame([(k, None, bytearray(text.encode())) for k, text in enumerate(cases)], "record_id long, received_at timestamp, value binary")
     got = {r.record_id: r.reason is None for r in messages.decode_records(rows).collect()}
     assert list(cases.values()) == [got[k] for k in range(len(cases))]
+
+
+def test_rejects_are_stored_in_quarantine(spark, odd):
+    want = sorted((rid, reason) for rid, (_, _, _, reason, _) in _expected(odd).items() if reason)
+    for _ in range(2):  # a second run adds nothing
+        got = telemetry.message_rejects(spark, odd)
+        folders = {os.path.dirname(f) for f in got.inputFiles()}
+        assert [os.path.basename(f) for f in folders] == ["quarantine"]
+        stored = spark.read.parquet(*folders).select("record_id", "reason").collect()
+        assert sorted(map(tuple, stored)) == want == sorted((r.record_id, r.reason) for r in got.collect())

@@ -1,6 +1,7 @@
 """Ticket export jobs against a Python reference and the documented edge cases."""
 
 import collections
+import os
 
 from pyspark.sql import functions as F
 
@@ -191,3 +192,27 @@ def test_written_ticket_lake_reads_back(spark, odd, tmp_path):
     typed = sorted((tuple(r) for r in obs.read_observations(text).select(*cols).collect()), key=key)
     stored = sorted((tuple(r) for r in spark.read.parquet(f"{out}/rows").select(*cols).collect()), key=key)
     assert typed == stored
+
+
+def _stored(spark, df, table):
+    """The table named `table` that `df` reads."""
+    folders = {os.path.dirname(f) for f in df.inputFiles() if os.path.basename(os.path.dirname(f)) == table}
+    assert len(folders) == 1
+    return spark.read.parquet(folders.pop())
+
+
+def test_validation_stores_the_rejected_lines(spark, odd):
+    want = {r["line_id"]: (ref.ticket_reason(ref.split_csv(r["line"])), r["line"]) for r in _data_lines(odd)}
+    for _ in range(2):  # a second run adds nothing
+        got = plans.validate_tickets(spark, odd)
+        stored = _stored(spark, got, "rejects").collect()
+        assert sorted((r.line_id, r.reject_reason, r.line) for r in stored) == sorted((k, *v) for k, v in want.items() if v[0])
+        assert sorted((r.line_id, r.accepted) for r in got.collect()) == sorted((k, v[0] is None) for k, v in want.items())
+
+
+def test_observation_lines_are_stored_in_the_lake(spark, odd):
+    want = sorted(map(tuple, ops.observation_lines(plans.backfill_rows(spark, odd), "source_file").collect()))
+    for _ in range(2):  # a second run adds nothing
+        got = plans.ticket_observation_lines(spark, odd)
+        assert sorted(map(tuple, _stored(spark, got, "lake").select("line_id", "source_file", "line").collect())) == want
+        assert sorted(map(tuple, got.collect())) == [(k, line) for k, _, line in want]
