@@ -20,29 +20,29 @@ def hourly_counts(events: DataFrame, ts: str = "event_ts") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def forecast_week(counts: DataFrame, anchors: DataFrame, weeks: int = 4) -> DataFrame:
+def forecast_week(counts: DataFrame, anchors: DataFrame, weeks: int | None = None) -> DataFrame:
     """Forecast the 168 hours after each source's anchor hour.
 
-    The forecast of an hour is the mean count of the same hour of the week
-    over the `weeks` weeks up to the anchor, hours without rows counting 0.
-    `anchors` holds (source, anchor_hour).  The hour grids are generated per
-    source and are bounded by `weeks` and the horizon, not by the data."""
-    span = weeks * HOURS_PER_WEEK
-    hist_grid = anchors.select(
-        "source", F.explode(F.sequence(F.col("anchor_hour") - F.make_dt_interval(F.lit(0), F.lit(span - 1)),
-                                       F.col("anchor_hour"), F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    hist = (hist_grid.join(counts, ["source", "hour_start"], "left")
-            .select("source", "hour_start", F.coalesce(F.col("n"), F.lit(0)).alias("n")))
-    profile = (hist.groupBy("source", hour_of_week(F.col("hour_start")).alias("hour_of_week"))
-               .agg(F.avg("n").alias("forecast")))
-    future = anchors.select(
-        "source", F.explode(F.sequence(F.col("anchor_hour") + F.expr("INTERVAL 1 HOUR"),
-                                       F.col("anchor_hour") + F.make_dt_interval(F.lit(0), F.lit(HOURS_PER_WEEK)),
-                                       F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return (future.withColumn("hour_of_week", hour_of_week(F.col("hour_start")))
-            .join(profile, ["source", "hour_of_week"], "left")
-            .select("source", "hour_start", "hour_of_week",
-                    F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast")))
+    The forecast of an hour is the mean count of the same hour of the week from
+    the source's first hour up to the anchor, or over the last `weeks` weeks if
+    given; hours without rows count 0.  `anchors` holds (source, anchor_hour),
+    one row per source."""
+    hours_back = F.timestamp_diff("HOUR", F.col("hour_start"), F.col("anchor_hour"))
+    past = counts.join(F.broadcast(anchors), "source").withColumn("hours_back", hours_back).where("hour_start <= anchor_hour")
+    if weeks is not None:
+        past = past.where(F.col("hours_back") < weeks * HOURS_PER_WEEK)
+    sums = (past.groupBy("source", (HOURS_PER_WEEK - F.col("hours_back") % HOURS_PER_WEEK).alias("hours_ahead"))
+            .agg(F.sum("n").alias("n")))
+    oldest = F.max("hours_back") if weeks is None else F.lit(weeks * HOURS_PER_WEEK - 1)
+    spans = past.groupBy("source").agg(oldest.alias("oldest"))
+    future = anchors.select("source", "anchor_hour", F.explode(F.sequence(F.lit(1), F.lit(HOURS_PER_WEEK))).alias("hours_ahead"))
+    # How often the hour of the week occurs between the oldest hour and the anchor.
+    times = F.floor((F.col("oldest") + F.col("hours_ahead")) / HOURS_PER_WEEK)
+    hour_start = F.timestamp_add("HOUR", F.col("hours_ahead"), F.col("anchor_hour"))
+    return (future.join(sums, ["source", "hours_ahead"], "left").join(spans, "source", "left")
+            .withColumn("hour_start", hour_start)
+            .select("source", "hour_start", hour_of_week(F.col("hour_start")).alias("hour_of_week"),
+                    F.coalesce(F.try_divide(F.col("n"), times), F.lit(0.0)).alias("forecast")))
 
 
 def anchor_hours(counts: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ def violation_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     return clustering.violation_hotspots(pts.select("latitude", "longitude"), k=k)
 
 
-def violation_volume_forecast(spark: SparkSession, base: str, weeks: int = 4) -> DataFrame:
+def violation_volume_forecast(spark: SparkSession, base: str, weeks: int | None = None) -> DataFrame:
     """Hourly violation counts of each dataset for the week after its latest
-    hour of data, from hour-of-week averages of the preceding weeks."""
+    hour of data, from hour-of-week averages of all weeks before, or of the last `weeks`."""
     shared_dir(spark)
     c = curated(spark, base).filter(F.col("violation_id").isNotNull())
     counts = forecast.hourly_counts(c).checkpoint(eager=True)

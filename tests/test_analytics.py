@@ -40,6 +40,23 @@ def test_forecast_is_the_hour_of_week_mean(spark):
         assert abs(v - sum(same) / len(same)) < 1e-9
 
 
+def test_forecast_averages_the_whole_history(spark):
+    # made-up hourly counts: ten and a half weeks, busier long ago, and a dataset of two days
+    anchor = dt.datetime(2023, 6, 30, 21)
+    rows = [("tickets", anchor - dt.timedelta(hours=h), 1 + h // 100) for h in range(1764) if h % 3 or h == 1763]
+    rows += [("drones", anchor - dt.timedelta(hours=h), 2) for h in range(48)]
+    counts = spark.createDataFrame([*rows, ("tickets", dt.datetime(2044, 1, 1), 9)], "source string, hour_start timestamp, n long")
+    anchors = spark.createDataFrame([("tickets", anchor), ("drones", anchor)], "source string, anchor_hour timestamp")
+    known = {(s, t): n for s, t, n in rows}
+    got = forecast.forecast_week(counts, anchors).collect()
+    assert len(got) == 2 * 168
+    for r in got:
+        first = min(t for s, t in known if s == r.source)
+        past = [r.hour_start - dt.timedelta(weeks=k) for k in range(1, 12)]
+        same = [known.get((r.source, t), 0) for t in past if t >= first]
+        assert abs(r.forecast - (sum(same) / len(same) if same else 0)) < 1e-9
+
+
 def test_forecast_on_lake(spark, odd):
     got = analytics.violation_volume_forecast(spark, odd)
     per = {r.source: r.n for r in got.groupBy("source").agg(F.count("*").alias("n")).collect()}
