@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 1: the word must agree.  Weight 6 of 9 to 11 words; no two masks ignore the same places.
-MASKS = ("110100111", "1110010011", "11001010011")
+# 1: the word must agree.  Together the masks hit every stretch that is similar enough,
+# wherever its replaced words are; items of fewer than MIN_WORDS words have their own.
+MASKS = ("110100111", "1110010011", "11001010011", "1101000001011")
+SHORT_MASKS = ("1111", "11011", "10111", "11101")
 MIN_SIMILARITY = 0.8
 # A leak is at least so many words of an item, or the whole of a shorter one.
 MIN_WORDS = 13
@@ -51,13 +53,12 @@ class Benchmark:
         self.items = [(item, np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in text.lower().split()], np.uint64))
                       for item, text in items]
         self.items = [(item, ids) for item, ids in self.items if len(ids) >= SHORTEST_ITEM]
-        longest = max(map(len, MASKS))
-        short = {len(ids) for _, ids in self.items if len(ids) < longest}  # these are looked for whole
         self.tables = []
-        for mask in [*MASKS, *("1" * n for n in sorted(short))]:
-            found = [(seed, k, at) for k, (_, ids) in enumerate(self.items)
-                     if (len(ids) >= longest) == (mask in MASKS) and (mask in MASKS or len(ids) == len(mask))
+        for mask in (*MASKS, *SHORT_MASKS):
+            found = [(seed, k, at) for k, (_, ids) in enumerate(self.items) if (len(ids) >= MIN_WORDS) == (mask in MASKS)
                      for at, seed in enumerate(_seeds(ids, mask).tolist())]
+            if not found:
+                continue
             found.sort()
             seeds = np.array([x[0] for x in found], np.uint64)
             sieve = np.zeros(1 << 22, bool)

@@ -1,5 +1,6 @@
 """SimHash groups, repeated passages and leaks, each against a brute-force version."""
 
+import itertools
 import random
 
 import pytest
@@ -133,6 +134,25 @@ def leak_cases():
     return items, docs
 
 
+@pytest.mark.parametrize("n", range(decontamination.SHORTEST_ITEM, 2 * decontamination.MIN_WORDS))
+def test_masks_hit_every_similar_stretch(n):
+    # Longer stretches hold one of these lengths that is as similar.
+    masks = decontamination.MASKS if n >= decontamination.MIN_WORDS else decontamination.SHORT_MASKS
+    seeds = [sum(1 << k + at for k, mark in enumerate(m) if mark == "1") for m in masks for at in range(n - len(m) + 1)]
+    for replaced in itertools.combinations(range(n), n // 5):
+        words = sum(1 << k for k in replaced)
+        assert any(not seed & words for seed in seeds), replaced
+
+
+@pytest.mark.parametrize("n, replaced", [(5, [2]), (7, [3]), (10, [3, 6]), (11, [4, 6]), (12, [4, 8])])
+def test_short_items_with_replaced_words_are_found(n, replaced):
+    item = [f"term{k}" for k in range(n)]
+    leaked = ["other" if k in replaced else w for k, w in enumerate(item)]
+    benchmark = decontamination.Benchmark([(1, " ".join(item).encode())])
+    found, = benchmark.leaks([" ".join(["before", *leaked, "after"]).encode()])
+    assert [(x["first_word"], x["n_words"]) for x in found] == [(1, n)]
+
+
 @pytest.mark.parametrize("block_chars", [10**6, 150])
 def test_leaks(spark, block_chars):
     from pyspark.sql import functions as F
