@@ -17,6 +17,7 @@ Documents are dealt into blocks, which ask for the anchors of their own texts.""
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -126,7 +127,14 @@ def _asked(block: pa.Table) -> pa.Table:
     return pa.table({"block": pa.array(np.full(len(keys), block["block"][0].as_py(), np.int32)), "anchor": keys})
 
 
-SUFFIXES = "anchor long, suffix binary, before binary, id_key long, version int, at int, block int"
+def _ambiguous(block: pa.Table) -> set[int]:
+    """The ids that several differing texts of a block share.  Only these need the
+    text's hash beside the id (`version`); for others it is 0, which takes no room."""
+    texts = set(zip(block["id_key"].to_pylist(), block["version"].to_pylist()))
+    return {id_key for id_key, n in Counter(id_key for id_key, _ in texts).items() if n > 1}
+
+
+SUFFIXES = "anchor long, suffix binary, before binary, id_key long, version long, at int, block int"
 
 
 def _suffixes(block: pa.Table, shared: pa.Table) -> pa.Table:
@@ -135,6 +143,7 @@ def _suffixes(block: pa.Table, shared: pa.Table) -> pa.Table:
     Copies of an earlier document, listed without an anchor, have none."""
     copies = set(map(tuple, shared.filter(pc.is_null(shared["anchor"])).select(["id_key", "version"]).to_pandas().itertuples(index=False)))
     keys = np.unique(shared["anchor"].drop_null().to_numpy())
+    ambiguous = _ambiguous(block)
     out: dict[str, list] = {c.split()[0]: [] for c in SUFFIXES.split(", ")}
     for rows, data, starts, grams, at, owner in _chunks(block):
         hashes = grams[at].astype(np.int64)
@@ -148,7 +157,7 @@ def _suffixes(block: pa.Table, shared: pa.Table) -> pa.Table:
         out["suffix"].append(pa.array([joined[a:b] for a, b in zip(at.tolist(), high.tolist())], pa.binary()))
         out["before"].append(pa.array([joined[a:b][::-1] for a, b in zip(low.tolist(), at.tolist())], pa.binary()))
         out["id_key"].append(pa.array(np.array([r["id_key"] for r in rows], np.int64)[owner]))
-        out["version"].append(pa.array(np.array([r["version"] for r in rows], np.int32)[owner]))
+        out["version"].append(pa.array(np.array([r["version"] if r["id_key"] in ambiguous else 0 for r in rows], np.int64)[owner]))
         out["at"].append(pa.array((at - starts[owner]).astype(np.int32)))
         out["block"].append(pa.array(np.full(len(at), block["block"][0].as_py(), np.int32)))
     return pa.table({name: pa.chunked_array(parts) for name, parts in out.items()})
@@ -206,8 +215,8 @@ def repeats_at_anchor(contexts: list[tuple[bytes, bytes, int]]) -> Iterator[tupl
                 yield i, left, right
 
 
-SPANS = "block int, id_key long, version int, first int, last int"
-_SPAN_TYPE = pa.schema([("block", pa.int32()), ("id_key", pa.int64()), ("version", pa.int32()), ("first", pa.int32()), ("last", pa.int32())])
+SPANS = "block int, id_key long, version long, first int, last int"
+_SPAN_TYPE = pa.schema([("block", pa.int32()), ("id_key", pa.int64()), ("version", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
 
 
 def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,7 +274,7 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[list[dict[str, int]
 
 def _cleaned(digest: bool):
     def clean(docs: pa.Table, spans: pa.Table) -> pa.Table:
-        order = spans.sort_by([("id_key", "ascending"), ("version", "ascending")]) if len(spans) else spans
+        order, ambiguous = spans.sort_by("id_key") if len(spans) else spans, _ambiguous(docs)
         ids, versions, first, last = (order[c].to_numpy() for c in ("id_key", "version", "first", "last"))
         rows = []
         unpack = zstandard.ZstdDecompressor().decompress
@@ -273,7 +282,7 @@ def _cleaned(digest: bool):
             for row in batch.to_pylist():
                 text = unpack(row["text"])
                 a, b = np.searchsorted(ids, row["id_key"], "left"), np.searchsorted(ids, row["id_key"], "right")
-                own = versions[a:b] == row["version"]
+                own = (versions[a:b] == row["version"]) | (row["id_key"] not in ambiguous)
                 found = [(x, min(y, len(text))) for x, y in zip(first[a:b][own].tolist(), last[a:b][own].tolist()) if len(text) >= LENGTH]
                 merged, rest = _cut(text, found)
                 rows.append({"doc_id": row["doc_id"], "n_bytes": len(text), "spans": merged,
@@ -300,15 +309,15 @@ def remove_repeats(docs: DataFrame, digest: bool = False, block_bytes: int = BLO
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = F.lit(size // block_bytes + 1)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id_key"),
-                        F.pmod(F.hash("text"), F.lit(128)).alias("version"), F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int").alias("block"), "text")
+                        F.xxhash64("text").alias("version"), F.pmod(F.xxhash64("doc_id", "text"), blocks).cast("int").alias("block"), "text")
     dealt = keyed.withColumn("text", _packed(F.col("text").cast("binary"))).repartition("block")
-    own = keyed.where(F.octet_length("text") >= LENGTH).select("block", "id_key", "version", F.xxhash64("text").alias("text_key"))
-    earliest = own.groupBy("text_key").agg(F.min("id_key").alias("earliest"), F.max("id_key").alias("latest")).where("earliest < latest")
-    copies = own.join(earliest, "text_key").where("id_key > earliest").select("block", "id_key", "version")
+    own = keyed.where(F.octet_length("text") >= LENGTH).select("block", "id_key", "version")
+    earliest = own.groupBy("version").agg(F.min("id_key").alias("earliest"), F.max("id_key").alias("latest")).where("earliest < latest")
+    copies = own.join(earliest, "version").where("id_key > earliest").select("block", "id_key", "version")
 
     asked = dealt.groupBy("block").applyInArrow(_asked, "block int, anchor long")
     shared = (asked.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
-              .select("block", "anchor", F.lit(None).cast("long").alias("id_key"), F.lit(None).cast("int").alias("version"))
+              .select("block", "anchor", F.lit(None).cast("long").alias("id_key"), F.lit(None).cast("long").alias("version"))
               .union(copies.select("block", F.lit(None).cast("long"), "id_key", "version")))
     suffixes = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_suffixes, SUFFIXES)
     sorted_suffixes = suffixes.repartition("anchor").sortWithinPartitions("anchor", "suffix", "before", "id_key")

@@ -122,6 +122,16 @@ def test_repeats_of_empty_and_repeated_rows(spark):
     assert sorted((r.doc_id or 0, len(r.cleaned)) for r in got) == [(0, 1), (3, len(text)), (3, len(text)), (3, len(text) + 1), (4, 0)]
 
 
+def test_rows_of_equal_id_keep_their_own_spans(spark):
+    random.seed(4)
+    texts = ["".join(random.choices("abcdefgh", k=80)) for _ in range(800)]
+    shared = "".join(random.choices("ijklm", k=60))
+    rows = [(1, texts[0]), (1, shared), (9, texts[0] + "!"), (9, "before " + shared), *((9, t) for t in texts)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = sorted(r.cleaned.decode() for r in got if r.doc_id == 9)
+    assert left == sorted(["", "!", "before ", *texts[1:]])
+
+
 def leak_cases():
     random.seed(9)
     words = [f"term{k}" for k in range(2000)]
