@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, repeats, simhash, slots, toxicity
+from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, repeats, simhash, slots, token_counts, toxicity
 from curbwatch.session import run_dir
 from curbwatch.sources.tables import read_table
 
 SHARDS = 24
+TOKEN_LIMIT = 512
 
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -89,3 +90,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"])
     return repeats.remove_repeats(documents(spark, folder), digest=True).select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.lower(F.hex("cleaned")).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens and whether it exceeds `TOKEN_LIMIT`."""
+    counts = token_counts.count_tokens(documents(spark, folder), ["doc_id"])
+    return counts.select("doc.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
