@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, repeats, simhash, slots, token_counts, toxicity
+from curbwatch.llm import chat, context_tree, decontamination, line_frequency, line_windows, packing, repeats, simhash, slots, token_counts, toxicity, turn_repair
 from curbwatch.session import run_dir
 from curbwatch.sources.tables import read_table
 
@@ -54,6 +54,12 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     return chat.read_back(chat.format_conversations(conversations))
 
 
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, the cheapest edits that mend it, and a digest of the outcome."""
+    checked = turn_repair.find_faults(conversations)
+    return turn_repair.fault_report(checked).join(turn_repair.read_edits(turn_repair.repair_turns(checked)), "conv_id")
+
+
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document, by a context tree and by single words.
     Four fifths of the documents train; the others are held out."""
