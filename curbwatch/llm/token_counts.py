@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +27,10 @@ from curbwatch.sources.tables import store
 
 TOKENIZER = "byte_bpe_50k.json"
 # Bounds of the table of common pre-tokens: documents it is taken from, rows, letters of a row.
-SAMPLED_DOCUMENTS = 8_000
+SAMPLED_DOCUMENTS = 16_000
 COMMON_PIECES = 200_000
 COMMON_LETTERS = 24
 
-_JAVA_PATTERN = PATTERN.replace("{White_Space}", "{IsWhite_Space}")
-
-
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file at `path`, by default that of the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as f:
@@ -50,44 +49,50 @@ def special_strings(tokenizer: str) -> list[str]:
     return sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
 
 
-def _pieces_by_library(text: Column, tokenizer: str, specials: list[str]) -> Column:
-    @F.arrow_udf("array<string>")
-    def pieces(texts: pa.Array) -> pa.Array:
-        from tokenizers import Tokenizer
-        out, cut = [], None
-        for text in texts.to_pylist():
-            if text is not None:
-                cut = cut or Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
-                parts = re.split("|".join(map(re.escape, specials)), text) if specials else [text]
-                text = [part[a:b] for part in parts for _, (a, b) in cut(part)]
-            out.append(text)
-        return pa.array(out, pa.list_(pa.string()))
-    return pieces(text)
+def _ranges(letters: list[int]) -> str:
+    """The code points `letters`, in order, as ranges of a Java character class."""
+    at = np.array(letters)
+    ends = np.flatnonzero(np.diff(at) > 1)
+    return "".join(rf"\x{{{a:x}}}-\x{{{b:x}}}" for a, b in zip(at[[0, *(ends + 1)]].tolist(), at[[*ends, -1]].tolist()))
 
 
-def with_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
-    r"""Key, `pieces` (all pre-tokens, special strings left out) and `specials`
-    (how many of these there were) of every document.
+@lru_cache(1)
+def cut_pattern(tokenizer: str) -> str:
+    r"""`PATTERN` for Java, with the letters and digits that the tokenizer library
+    knows.  Java's own tables can be older: they lack whole scripts, all of them
+    above U+0870, which are looked up only for characters from there on."""
+    from tokenizers import Tokenizer
+    cut = Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
+    later = [c for c in range(0x870, 0x40000) if not 0xD800 <= c < 0xE000]
+    pattern = PATTERN.replace("{White_Space}", "{IsWhite_Space}")
+    for known, beside in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        # A letter is cut together with a letter before it, a digit with a digit.
+        ends = {b for _, (a, b) in cut("".join(f"{beside}{chr(c)}\n" for c in later)) if b - a == 2}
+        own = _ranges([c for k, c in enumerate(later) if 3 * k + 2 in ends])
+        pattern = pattern.replace(known, rf"[{known}[\x{{870}}-\x{{3FFFF}}&&[{own}]]]")
+    return pattern
+
 
-    Letters newer than Java's character tables (\p{Cn} there) are cut by the
-    tokenizer library, which gets only the texts that have some."""
+def with_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Key, `pieces` (all pre-tokens, special strings left out) and `specials`
+    (how many of these there were) of every document."""
     specials = special_strings(tokenizer)
     text = F.coalesce("text", F.lit(""))
     parts = F.split(text, "|".join(rf"\Q{s}\E" for s in specials)) if specials else F.array(text)
-    native = F.flatten(F.transform(parts, lambda part: F.regexp_extract_all(part, F.lit(_JAVA_PATTERN), F.lit(0))))
-    newer = F.when(text.rlike(r"\p{Cn}"), text)
-    return docs.select(*row_key(), (F.size(parts) - 1).alias("specials"), text.alias("text"), _pieces_by_library(newer, tokenizer, specials).alias("cut")
-                       ).select(*KEY, "specials", F.coalesce("cut", native).alias("pieces"))
+    pattern = F.lit(cut_pattern(tokenizer))
+    pieces = F.flatten(F.transform(parts, lambda part: F.regexp_extract_all(part, pattern, F.lit(0))))
+    return docs.select(*row_key(), (F.size(parts) - 1).alias("specials"), pieces.alias("pieces"))
 
 
 def tokens_of(piece: Column, tokenizer: str) -> Column:
     """Number of tokens of a pre-token."""
     @F.arrow_udf("long")
-    def count(pieces: pa.Array) -> pa.Array:
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         from tokenizers import Tokenizer
-        encoded = Tokenizer.from_str(tokenizer).encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
-        return pa.array([len(e) for e in encoded], pa.int64())
+        encode = Tokenizer.from_str(tokenizer).encode_batch_fast
+        for pieces in batches:
+            yield pa.array([len(e) for e in encode(pieces.to_pylist(), add_special_tokens=False)], pa.int64())
     return count(piece)
 
 
@@ -107,17 +112,17 @@ def count_tokens(docs: DataFrame, carry: list[str] | None = None, tokenizer: str
     `tokenizer` is the content of a tokenizer file (see `read_tokenizer`).  A null
     text counts as empty; rows that repeat both id and text each get their row."""
     tokenizer = tokenizer or read_tokenizer()
+    out = f"{run_dir(docs.sparkSession, 'token_counts')}"
+    common = F.broadcast(store(common_pieces(docs, tokenizer), f"{out}/common"))  # bounded by its constants
+    found = with_pieces(docs, tokenizer)
     # The null before the pieces counts the rows that share a key.
-    rows = with_pieces(docs, tokenizer).select(*KEY, "specials", F.explode(F.concat(F.array(F.lit(None).cast("string")), "pieces")).alias("piece"))
-    common = F.broadcast(common_pieces(docs, tokenizer))  # bounded by its two constants
-    frequencies = store(
-        rows.join(common, "piece", "left").groupBy(*KEY, F.when(F.col("tokens").isNull(), F.col("piece")).alias("piece"))
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("tokens"), F.sum(F.when(rows.piece.isNull(), F.col("specials"))).alias("specials"),
-             F.count_if(rows.piece.isNull()).alias("copies")), f"{run_dir(docs.sparkSession, 'token_counts')}/frequencies")
-    other = frequencies.where("piece IS NOT NULL").select(*KEY, "piece", "n")
-    counted = other.select("piece").distinct().select("piece", tokens_of(F.col("piece"), tokenizer).alias("tokens"))
-    totals = (frequencies.where("piece IS NULL").select(*KEY, (F.coalesce("tokens", F.lit(0)) + F.col("specials")).alias("tokens"), "copies")
-              .unionByName(other.join(counted, "piece").select(*KEY, (F.col("n") * F.col("tokens")).alias("tokens"), F.lit(0).alias("copies")))
-              .groupBy(*KEY).agg((F.sum("tokens") / F.sum("copies")).cast("long").alias("n_tokens")))
+    marked = found.select(*KEY, "specials", F.explode(F.concat(F.array(F.lit(None).cast("string")), "pieces")).alias("piece"))
+    known = (marked.join(common, "piece", "left").where(F.col("tokens").isNotNull() | marked.piece.isNull())
+             .groupBy(*KEY).agg(F.sum(F.coalesce("tokens", "specials")).alias("tokens"), F.count_if(marked.piece.isNull()).alias("copies")))
+    others = store(found.select(*KEY, F.explode("pieces").alias("piece")).join(common, "piece", "left_anti").select(*KEY, "piece"), f"{out}/others")
+    counted = others.select("piece").distinct().select("piece", tokens_of(F.col("piece"), tokenizer).alias("tokens"))
+    frequencies = others.repartition("piece").groupBy("piece", *KEY).agg(F.count(F.lit(1)).alias("n"))
+    rest = frequencies.join(counted, "piece").select(*KEY, (F.col("n") * F.col("tokens")).alias("tokens"), F.lit(0).cast("long").alias("copies"))
+    totals = known.unionByName(rest).groupBy(*KEY).agg((F.sum("tokens") / F.sum("copies")).cast("long").alias("n_tokens"))
     texts = docs.select(F.struct(*(carry or docs.columns)).alias("doc"), *row_key(), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return texts.join(totals, KEY).select("doc", "n_bytes", "n_tokens")

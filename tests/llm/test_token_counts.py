@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbwatch.llm import token_counts
@@ -33,6 +34,15 @@ def test_counts_equal_those_of_the_library(spark, tokenizer):
     assert wrong(spark.createDataFrame(rows, SCHEMA), tokenizer) == []
 
 
+def test_letters_of_all_scripts_are_cut_alike(spark, tokenizer):
+    letters = [chr(c) for c in range(1, 0x32400) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{x}1!{x}{x}b" for x in letters[k:k + 500]) for k in range(0, len(letters), 500)]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    cut = tokenizer.pre_tokenizer.pre_tokenize_str
+    for r in docs.join(token_counts.with_pieces(docs, token_counts.read_tokenizer()), docs.doc_id == F.col("id_key")).collect():
+        assert r.pieces == [r.text[a:b] for _, (a, b) in cut(r.text)]
+
+
 def test_pieces_outside_the_common_table(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(token_counts, "COMMON_PIECES", 3)
     docs = spark.createDataFrame([(k, f"one two two {'xyz' * k} three{k} one", "", 0) for k in range(50)], SCHEMA)
