@@ -109,10 +109,22 @@ def _joined(rows: list[dict]) -> tuple[np.ndarray, ...]:
     return data, starts, grams, at[whole], owner[whole]
 
 
-def _asked(block: pa.Table) -> pa.Table:
-    """The anchors of a block: one row each, two if several of its documents have it."""
-    found = []
+def _fresh(rows: list[dict], copies: set[tuple[int, int]]) -> np.ndarray:
+    """Which rows are no copies, given as (id_key, version)."""
+    return np.array([(r["id_key"], r["version"]) not in copies for r in rows])
+
+
+def _listed(copies: pa.Table) -> set[tuple[int, int]]:
+    return set(zip(copies["id_key"].to_pylist(), copies["version"].to_pylist()))
+
+
+def _asked(block: pa.Table, copies: pa.Table) -> pa.Table:
+    """The anchors of a block: one row each, two if several of its documents have it.
+    Copies of an earlier document don't ask: their original does."""
+    found, copied = [], _listed(copies)
     for rows, _, _, grams, at, owner in _chunks(block):
+        own = _fresh(rows, copied)[owner]
+        at, owner = at[own], owner[own]
         hashes = grams[at].astype(np.int64)
         ids = np.array([r["id_key"] for r in rows], np.int64)[owner]
         order = np.lexsort((ids, hashes))
@@ -124,7 +136,8 @@ def _asked(block: pa.Table) -> pa.Table:
     third = np.zeros(len(keys), bool)
     third[2:] = keys[2:] == keys[:-2]
     keys = keys[~third]
-    return pa.table({"block": pa.array(np.full(len(keys), block["block"][0].as_py(), np.int32)), "anchor": keys})
+    number = block["block"][0].as_py() if len(block) else 0
+    return pa.table({"block": pa.array(np.full(len(keys), number, np.int32)), "anchor": keys})
 
 
 def _ambiguous(block: pa.Table) -> set[int]:
@@ -141,13 +154,13 @@ def _suffixes(block: pa.Table, shared: pa.Table) -> pa.Table:
     """The suffixes at shared anchors, with the bytes before them, backwards.  Both
     reach as far as the stretches of LENGTH bytes that have this anchor.
     Copies of an earlier document, listed without an anchor, have none."""
-    copies = set(map(tuple, shared.filter(pc.is_null(shared["anchor"])).select(["id_key", "version"]).to_pandas().itertuples(index=False)))
+    copies = _listed(shared.filter(pc.is_null(shared["anchor"])))
     keys = np.unique(shared["anchor"].drop_null().to_numpy())
     ambiguous = _ambiguous(block)
     out: dict[str, list] = {c.split()[0]: [] for c in SUFFIXES.split(", ")}
     for rows, data, starts, grams, at, owner in _chunks(block):
         hashes = grams[at].astype(np.int64)
-        fresh = np.array([(r["id_key"], r["version"]) not in copies for r in rows])
+        fresh = _fresh(rows, copies)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         wanted = fresh[owner] & (keys[place] == hashes) if len(keys) else np.zeros(len(at), bool)
         at, owner = at[wanted], owner[wanted]
@@ -313,9 +326,9 @@ def remove_repeats(docs: DataFrame, digest: bool = False, block_bytes: int = BLO
     dealt = keyed.withColumn("text", _packed(F.col("text").cast("binary"))).repartition("block")
     own = keyed.where(F.octet_length("text") >= LENGTH).select("block", "id_key", "version")
     earliest = own.groupBy("version").agg(F.min("id_key").alias("earliest"), F.max("id_key").alias("latest")).where("earliest < latest")
-    copies = own.join(earliest, "version").where("id_key > earliest").select("block", "id_key", "version")
+    copies = own.join(earliest, "version").where("id_key > earliest").select("block", "id_key", "version").toDF("block", "id_key", "version")
 
-    asked = dealt.groupBy("block").applyInArrow(_asked, "block int, anchor long")
+    asked = dealt.groupBy("block").cogroup(copies.groupBy("block")).applyInArrow(_asked, "block int, anchor long")
     shared = (asked.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
               .select("block", "anchor", F.lit(None).cast("long").alias("id_key"), F.lit(None).cast("long").alias("version"))
               .union(copies.select("block", F.lit(None).cast("long"), "id_key", "version")))
