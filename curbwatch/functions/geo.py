@@ -54,3 +54,10 @@ def envelope_wkt(min_x: Column, min_y: Column, max_x: Column, max_y: Column) ->
     return F.concat(F.lit("POLYGON (("), F.concat_ws(", ", v(min_x, min_y), v(min_x, max_y),
                                                      v(max_x, max_y), v(max_x, min_y),
                                                      v(min_x, min_y)), F.lit("))"))
+
+
+def great_circle_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Metres between two points along a great circle."""
+    half = F.pow(F.sin(F.radians(lat2 - lat1) / 2), F.lit(2)) + \
+        F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), F.lit(2))
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))

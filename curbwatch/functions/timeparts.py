@@ -37,6 +37,17 @@ def parse_event_time(date: Column, require_seconds: bool = False) -> Column:
     return F.when(full_match(date, shape), F.try_to_timestamp(date, F.lit(EVENT_TIME_FORMAT)))
 
 
+DAY_FIRST_SHAPE = r"([0-9]{2})/([0-9]{2})/([0-9]{4})(T.*)"
+
+
+def recover_event_time(date: Column) -> Column:
+    """Like `parse_event_time`, but fractions of a second are dropped and dates may
+    also be written day first (dd/MM/yyyy)."""
+    whole = F.regexp_replace(date, r"(:[0-9]{2}:[0-9]{2})\.[0-9]+\z", "$1")
+    year_first = F.when(full_match(whole, DAY_FIRST_SHAPE), F.regexp_replace(whole, DAY_FIRST_SHAPE, "$3-$2-$1$4"))
+    return F.coalesce(parse_event_time(whole), parse_event_time(year_first))
+
+
 def iso_weekday(ts: Column) -> Column:
     """Monday 1 to Sunday 7."""
     return (F.weekday(ts) + 1).cast("int")

@@ -13,7 +13,7 @@ MODULES = [telemetry, alerts, lake, tickets, geo, distribution, analytics, strea
 # Helpers of the plan modules that are building blocks rather than jobs.
 NOT_JOBS = {"records", "parsed", "envelopes", "alert_rows", "dismissals", "curated", "raw_tickets",
             "backfill_rows", "points", "clipped", "projected", "pixels", "weights", "message_log",
-            "log_stream", "write_backfill", "append_observations", "read_positions"}
+            "log_stream", "write_backfill", "append_observations", "read_positions", "delivered"}
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbwatch.functions.payload import code_number, parse_json_object, payload_text, prefix_bytes
+from curbwatch.functions.timeparts import parse_event_time, recover_event_time
 from curbwatch.operators.pinning import pin_columns
 
 REASON_NULL_VALUE = "null_value"
@@ -99,6 +100,13 @@ def split_violations(parsed: DataFrame) -> DataFrame:
             .select("record_id", "violation_id", "image_id", "violation_code"))
 
 
+def recover_event_times(parsed: DataFrame) -> DataFrame:
+    """Messages whose date text the default rule can't read, with the time that
+    `recover_event_time` finds in it, or null."""
+    unread = parsed.filter(F.col("date").isNotNull() & parse_event_time(F.col("date")).isNull())
+    return unread.select("record_id", "date", recover_event_time(F.col("date")).alias("event_ts"))
+
+
 def observation_line(cols: list[str]) -> F.Column:
     """Join the columns with ';' as text; a null becomes an empty field."""
     return F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])

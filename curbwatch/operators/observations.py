@@ -74,14 +74,16 @@ def with_event_time(observations: DataFrame) -> DataFrame:
     return observations.withColumn("event_ts", parse_event_time(F.col("date")))
 
 
-# Storage partition of a curated row: its dataset and the day of its event
-# time; rows whose date does not parse share one partition.
+# Storage partition of a curated row: its dataset and the day of its event time.
+# Rows whose date does not parse are dealt over a few partitions by their text.
 UNPARSED_DAY = "unparsed"
+UNPARSED_PARTS = 16
 
 
 def with_event_day(curated: DataFrame) -> DataFrame:
+    part = F.pmod(F.xxhash64("drone_id", "violation_id", "date"), F.lit(UNPARSED_PARTS))
     return curated.withColumn("event_day", F.coalesce(F.date_format("event_ts", "yyyy-MM-dd"),
-                                                      F.lit(UNPARSED_DAY)))
+                                                      F.concat_ws("-", F.lit(UNPARSED_DAY), part)))
 
 
 def read_curated(spark, path: str) -> DataFrame:
@@ -92,9 +94,13 @@ def read_curated(spark, path: str) -> DataFrame:
 
 def write_curated(curated: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store curated rows partitioned by dataset and event day, sorted by
-    event time inside each file (a local sort, no shuffle), so readers and
-    merges can prune by day and Parquet statistics skip row groups."""
-    (with_event_day(curated).sortWithinPartitions("source", "event_day", "event_ts")
+    event time inside each file, so readers and merges can prune by day and
+    Parquet statistics skip row groups.
+
+    Rows are first brought together by partition, so a day gets a few files
+    instead of one per task; adaptive execution splits a very large day."""
+    days = with_event_day(curated).hint("rebalance", F.col("source"), F.col("event_day"))
+    (days.sortWithinPartitions("source", "event_day", "event_ts")
      .write.mode(mode).partitionBy("source", "event_day").parquet(path))
 
 

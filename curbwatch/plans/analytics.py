@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import strictly_inside
-from curbwatch.operators import clustering, forecast
+from curbwatch.operators import clustering, enforcement, forecast, incidents
 from curbwatch.plans.lake import curated
+from curbwatch.plans.telemetry import parsed
+from curbwatch.plans.tickets import raw_tickets
 from curbwatch.session import shared_dir
 from curbwatch.sources.tables import read_table
 
@@ -31,3 +33,13 @@ def violation_volume_forecast(spark: SparkSession, base: str, weeks: int | None
                  .groupBy(F.when(F.col("bucket") == "drone-lake", "drones").otherwise("tickets").alias("source"))
                  .agg(F.max(F.try_to_timestamp(F.substring("object_key", 1, 13), F.lit("yyyy/MM/dd/HH"))).alias("delivery_hour")))
     return forecast.forecast_week(counts, forecast.anchor_hours(counts, delivered), weeks=weeks)
+
+
+def violation_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Parking incidents: the drones' repeated sightings of one offence, merged."""
+    return incidents.violation_incidents(incidents.sightings(parsed(spark, base)))
+
+
+def enforcement_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Per station and month, violations seen by drones and tickets issued."""
+    return enforcement.enforcement_gap(curated(spark, base), raw_tickets(spark, base), read_table(spark, base, "precincts"))

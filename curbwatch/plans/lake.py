@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbwatch.functions.text import empty_to_null
+from curbwatch.operators import lake_upkeep, quality, reports
 from curbwatch.operators import observations as obs
-from curbwatch.operators import quality, reports
+from curbwatch.plans import telemetry, tickets
+from curbwatch.schemas import OBSERVATION, OBSERVATION_COLUMNS
 from curbwatch.session import run_dir, use_utc
 from curbwatch.sources.tables import read_table
 
@@ -134,11 +137,6 @@ def approx_top_codes(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return counts.orderBy(F.col("n").desc(), F.col("violation_code").asc()).limit(k)
 
 
-# Above this many touched (dataset, day) partitions an append narrows the
-# stored table with a semi-join instead of a partition filter.
-MAX_LISTED_PARTITIONS = 10_000
-
-
 def append_observations(spark: SparkSession, stored_path: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of observation rows into the curated table at `stored_path`
     (as written by `observations.write_curated`).
@@ -146,28 +144,47 @@ def append_observations(spark: SparkSession, stored_path: str, batch: DataFrame)
     Only distinct rows the table does not already hold (all columns, null
     equal to null) are appended, so merging a batch twice, or batches in any
     order, leaves the same table.  A row can only already exist in the
-    partition of its own dataset and event day, so the comparison reads just
-    the partitions the batch touches: a partition filter when they are few
-    (their number is bounded by the days the batch spans, not by its size),
-    a semi-join otherwise.  Returns the table after the merge."""
+    partition of its own dataset and event day, so just the partitions that the
+    batch touches are read.  Returns the table after the merge."""
     fresh = obs.with_event_day(obs.with_event_time(obs.dedupe_observations(batch)))
-    keys = fresh.select("source", "event_day").distinct()
-    stored = obs.read_curated(spark, stored_path)
-    # the touched partitions: a key set bounded by the days the batch spans
-    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(listed) <= MAX_LISTED_PARTITIONS:
-        cond = F.lit(False)
-        for src in {r.source for r in listed}:
-            days = [r.event_day for r in listed if r.source == src]
-            cond = cond | ((F.col("source") == src) & F.col("event_day").isin(days))
-        touched = stored.filter(cond)
-    else:
-        touched = stored.join(keys, ["source", "event_day"], "left_semi")
-    new = obs.new_observations(fresh.drop("event_ts", "event_day"), touched)
+    # One row per dataset with its days: as many as the calendar has, whatever the batch's size.
+    touched = fresh.groupBy("source").agg(F.collect_set("event_day").alias("days")).collect()
+    held = F.lit(False)
+    for r in touched:
+        held = held | ((F.col("source") == r.source) & F.col("event_day").isin(r.days))
+    new = obs.new_observations(fresh, obs.read_curated(spark, stored_path).filter(held))
     obs.write_curated(obs.with_event_time(new), stored_path, mode="append")
     return obs.read_curated(spark, stored_path).select(*obs.DEDUPE_COLUMNS, "event_ts")
 
 
+def delivered(spark: SparkSession, base: str) -> DataFrame:
+    """What the telemetry and ticket jobs deliver, as observation rows.  Empty text is null, as in the lake."""
+    rows = [telemetry.flatten_messages(spark, base).withColumn("source", F.lit("drones")),
+            tickets.backfill_rows(spark, base).withColumn("source", F.lit("tickets"))]
+    texts = {f.name for f in OBSERVATION if f.dataType.simpleString() == "string"}
+    drones, ticketed = [r.select("source", *[empty_to_null(F.col(c)).alias(c) if c in texts else c for c in OBSERVATION_COLUMNS]) for r in rows]
+    return drones.union(ticketed)
+
+
+def stored_reports(spark: SparkSession, stored_path: str) -> DataFrame:
+    """All standard reports from the curated table at `stored_path`, whose rows are distinct already."""
+    return reports.report_suite(reports.observation_summary(obs.read_curated(spark, stored_path)).checkpoint())
+
+
+def refresh_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Store the curated lake, add what the telemetry and ticket jobs delivered
+    since, and report from the stored table."""
+    stored_path = f"{run_dir(spark, 'refresh_reports')}/curated"
+    obs.write_curated(curated(spark, base), stored_path)
+    append_observations(spark, stored_path, delivered(spark, base))
+    return stored_reports(spark, stored_path)
+
+
+def compact_lake(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the small objects of each delivery hour of the lake into few files."""
+    return lake_upkeep.compact_lake(_lines(spark, base), f"{run_dir(spark, 'compacted')}/lake")
+
+
 def read_positions(position_lines: DataFrame) -> DataFrame:
     """Type five-column position lines with their declared layout."""
     return obs.read_positions(position_lines)

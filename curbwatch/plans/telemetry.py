@@ -36,6 +36,10 @@ def flatten_messages(spark: SparkSession, base: str) -> DataFrame:
     return messages.flatten_messages(parsed(spark, base))
 
 
+def recover_event_times(spark: SparkSession, base: str) -> DataFrame:
+    return messages.recover_event_times(parsed(spark, base))
+
+
 def split_positions(spark: SparkSession, base: str) -> DataFrame:
     return messages.split_positions(parsed(spark, base))
 

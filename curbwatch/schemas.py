@@ -47,7 +47,7 @@ VIOLATION_DETAIL_COLUMNS = ["violation_id", "image_id", "violation_code"]
 SOURCE_OF_BUCKET = {"drone-lake": "drones", "ticket-lake": "tickets"}
 
 # The stored curated table: observations of both datasets with their event
-# time, partitioned by dataset and event day (text, 'unparsed' for no date).
+# time, partitioned by dataset and event day (text, 'unparsed-…' without a date).
 CURATED = T.StructType([T.StructField("source", T.StringType())] + OBSERVATION.fields + [
     T.StructField("event_ts", T.TimestampType()),
     T.StructField("event_day", T.StringType()),

@@ -135,15 +135,21 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple(str(x) for x in t))
 
 
-def test_append_is_idempotent_on_both_paths(spark, odd, tmp_path, monkeypatch):
+def test_append_is_idempotent(spark, odd, tmp_path):
     lines = read_table(spark, odd, "lake_lines").filter(F.col("bucket") == "drone-lake")
-    first_half = lines.filter(F.col("line_id") % 2 == 0)
-    want = _rows(obs.curate_observations(lines))
-    for limit, name in [(lake.MAX_LISTED_PARTITIONS, "listed"), (0, "joined")]:
-        monkeypatch.setattr(lake, "MAX_LISTED_PARTITIONS", limit)
-        path = str(tmp_path / name)
-        obs.write_curated(obs.curate_observations(first_half), path)
-        batch = obs.read_observations(lines)
-        once = _rows(lake.append_observations(spark, path, batch))
-        twice = _rows(lake.append_observations(spark, path, batch))
-        assert once == want and twice == want
+    want, path = _rows(obs.curate_observations(lines)), str(tmp_path / "curated")
+    obs.write_curated(obs.curate_observations(lines.filter(F.col("line_id") % 2 == 0)), path)
+    batch = obs.read_observations(lines)
+    assert _rows(lake.append_observations(spark, path, batch)) == want
+    assert _rows(lake.append_observations(spark, path, batch)) == want
+    assert _rows(lake.append_observations(spark, path, batch.limit(0))) == want
+
+
+def test_refreshed_reports_equal_reports_over_everything(spark, odd):
+    rows = lake.delivered(spark, odd).union(obs.read_observations(read_table(spark, odd, "lake_lines")).select(*obs.DEDUPE_COLUMNS))
+    want = reports.report_suite(reports.observation_summary(obs.with_event_time(rows.distinct())))
+    got = lake.refresh_reports(spark, odd)
+    assert _rows(got) == _rows(want)
+    totals = {r.source: r.n for r in got.where("report = 'row_totals'").collect()}
+    for report in ("by_day_type", "by_day_part"):
+        assert {r.source: r.n for r in got.where(F.col("report") == report).groupBy("source").agg(F.sum("n").alias("n")).collect()} == totals
