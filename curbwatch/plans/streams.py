@@ -90,7 +90,7 @@ def stream_dedupe_alerts(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_dedupe_alerts")
     with state_partitions(spark):
         alerts.stream_dedupe_alerts(spark, log_stream(spark, base), f"{d}/alerts", f"{d}/checkpoint")
-    return stored(spark, f"{d}/alerts", alerts.DEDUP_OUT).drop("batch_id")
+    return alerts.alerts_by_millisecond(spark, f"{d}/alerts")
 
 
 def stream_alert_inbox(spark: SparkSession, base: str) -> DataFrame:
@@ -108,7 +108,7 @@ def stream_violation_counts_hourly(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_violation_counts_hourly")
     with state_partitions(spark):
         windows.stream_violation_counts_hourly(spark, log_stream(spark, base), f"{d}/counts", f"{d}/checkpoint")
-    return windows.hourly_counts(spark, f"{d}/counts")
+    return windows.hourly_counts(spark, f"{d}/counts", f"{d}/checkpoint")
 
 
 def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -116,7 +116,7 @@ def stream_drone_sessions(spark: SparkSession, base: str) -> DataFrame:
     d = _prepare(spark, "stream_drone_sessions")
     with state_partitions(spark):
         windows.stream_drone_sessions(spark, log_stream(spark, base), f"{d}/sessions", f"{d}/checkpoint")
-    return windows.drone_sessions(spark, f"{d}/sessions")
+    return windows.drone_sessions(spark, f"{d}/sessions", f"{d}/checkpoint")
 
 
 def fleet_last_position(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from curbwatch.functions.payload import epoch_millis_text
 from curbwatch.operators import alerts as ops
 from curbwatch.operators import messages
-from curbwatch.streaming.common import idempotent_batch_write, ledger_of, new_rows, record_stream, run, stored
+from curbwatch.streaming.common import first_of_each, idempotent_batch_write, record_stream, run, stored
 
 INBOX_REFRESH = {"processingTime": "10 seconds"}
 
@@ -31,25 +31,21 @@ def envelope_stream(spark: SparkSession, source: str | DataFrame, codes=ops.URGE
                          F.col("payload").alias("body"), "received_at")
 
 
-def _send_once(spark: SparkSession, source: str | DataFrame, sink: str, schema: T.StructType, keys: tuple[str, ...],
-               checkpoint: str, trigger: dict | None, max_files_per_trigger: int | None):
-    """Store one envelope for each value of `keys`: the first that arrives, and of
-    those that arrive together the one with the smallest record id."""
-    envelopes = envelope_stream(spark, record_stream(spark, source, max_files_per_trigger))
-    stored(spark, sink, schema)
+def _send(rows: DataFrame, sink: str, schema: T.StructType, checkpoint: str, trigger: dict | None):
+    stored(rows.sparkSession, sink, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with new_rows(batch, batch_id, ledger_of(checkpoint), keys) as new:
-            idempotent_batch_write(new.select(*schema.names), sink, batch_id)
+        idempotent_batch_write(batch.select(*schema.names), sink, batch_id)
 
-    return run(envelopes.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(rows.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)
 
 
 def stream_alerts(spark: SparkSession, source: str | DataFrame, outbox: str, checkpoint: str,
                   trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Route urgent records to the alert outbox: one alert per millisecond id and
     body.  Repeats are suppressed and late alerts sent, however long ago the first was."""
-    return _send_once(spark, source, outbox, OUTBOX_SCHEMA, ("dedup_id", "body"), checkpoint, trigger, max_files_per_trigger)
+    envelopes = envelope_stream(spark, record_stream(spark, source, max_files_per_trigger))
+    return _send(first_of_each(envelopes, ["dedup_id", "body"], ["read_at", "record_id"]), outbox, OUTBOX_SCHEMA, checkpoint, trigger)
 
 
 DEDUP_OUT = T.StructType([
@@ -63,18 +59,21 @@ DEDUP_OUT = T.StructType([
 
 def stream_dedupe_alerts(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
                          trigger: dict | None = None, max_files_per_trigger: int | None = None):
-    """The original queue rule: one alert per millisecond id, whatever its body."""
-    return _send_once(spark, source, sink, DEDUP_OUT, ("dedup_id",), checkpoint, trigger, max_files_per_trigger)
+    """The original queue rule: one alert per millisecond id, whatever its body.
+
+    It is the one with the smallest record id; if that arrives after others of its
+    millisecond, it replaces them (see `alerts_by_millisecond`)."""
+    envelopes = envelope_stream(spark, record_stream(spark, source, max_files_per_trigger))
+    return _send(first_of_each(envelopes, ["dedup_id"], ["record_id"]), sink, DEDUP_OUT, checkpoint, trigger)
 
 
-INBOX = "body string, first_seen timestamp"
-INBOX_BUCKETS = 64
+def alerts_by_millisecond(spark: SparkSession, sink: str) -> DataFrame:
+    """The alerts that `stream_dedupe_alerts` wrote, one for each id."""
+    rows = stored(spark, sink, DEDUP_OUT)
+    return rows.groupBy("dedup_id").agg(F.min_by(F.struct(*DEDUP_OUT.names), "record_id").alias("row")).select("row.*")
 
 
-def _inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    schema = f"{INBOX}, bucket int, batch_id long"
-    spark.createDataFrame([], schema).write.mode("ignore").partitionBy("bucket", "batch_id").parquet(inbox)
-    return spark.read.schema(schema).parquet(inbox)
+INBOX = T.StructType([T.StructField("body", T.StringType()), T.StructField("received_at", T.TimestampType())])
 
 
 def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint: str,
@@ -83,31 +82,15 @@ def stream_alert_inbox(spark: SparkSession, outbox: str, inbox: str, checkpoint:
 
     Reads the outbox as a stream (the checkpoint acknowledges what was read,
     so no alert is read twice and a restart resumes after the last
-    acknowledged one).  Each refresh reads only the buckets of the bodies that
-    arrived, and appends those that are new or arrived earlier than known; the
-    write is idempotent per micro-batch because it compares only with earlier
-    batches.  Dismissals are applied when the inbox is read (`open_alerts`), so
-    they stay permanent."""
+    acknowledged one).  Each refresh appends the bodies that are new or arrived
+    earlier than known.  Dismissals are applied when the inbox is read
+    (`open_alerts`), so they stay permanent."""
     stored(spark, outbox, OUTBOX_SCHEMA)
     alerts = spark.readStream.schema(T.StructType([*OUTBOX_SCHEMA.fields, T.StructField("batch_id", T.LongType())])).parquet(outbox)
-    _inbox(spark, inbox)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        seen = ops.first_seen(batch).withColumn("bucket", F.pmod(F.hash("body"), F.lit(INBOX_BUCKETS))).persist()
-        try:
-            # At most INBOX_BUCKETS rows.
-            held = (_inbox(spark, inbox).filter(F.col("batch_id") < batch_id)
-                    .join(F.broadcast(seen.select("bucket").distinct()), "bucket", "left_semi")
-                    .groupBy("body").agg(F.min("first_seen").alias("known")))
-            new = seen.join(held, "body", "left").filter(F.col("known").isNull() | (F.col("first_seen") < F.col("known")))
-            idempotent_batch_write(new.select("body", "first_seen", "bucket"), inbox, batch_id, ["bucket"])
-        finally:
-            seen.unpersist()
-
-    return run(alerts.writeStream.foreachBatch(merge), checkpoint, trigger or INBOX_REFRESH)
+    return _send(first_of_each(alerts.select(*INBOX.names), ["body"], ["received_at"]), inbox, INBOX, checkpoint, trigger or INBOX_REFRESH)
 
 
 def open_alerts(spark: SparkSession, inbox: str, dismissals: DataFrame) -> DataFrame:
     """The open inbox: bodies with their first arrival minus every body ever dismissed."""
-    held = _inbox(spark, inbox).groupBy("body").agg(F.min("first_seen").alias("first_seen"))
+    held = stored(spark, inbox, INBOX).groupBy("body").agg(F.min("received_at").alias("first_seen"))
     return held.join(ops.dismissed_bodies(dismissals), "body", "left_anti")

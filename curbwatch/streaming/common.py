@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,37 +40,24 @@ def stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFr
     return spark.read.schema(empty.schema).parquet(path)
 
 
-@contextmanager
-def new_rows(batch: DataFrame, batch_id: int, ledger: str, keys: tuple[str, ...] = ("record_id",)) -> Iterator[DataFrame]:
-    """The rows of a micro-batch whose `keys` no earlier batch had, one for each
-    (the smallest record id), however late they come.
-
-    `ledger` holds the keys seen so far by day of receipt.  Copies of a record
-    share their receipt time, so only the days that the batch touches are read.
-    A replayed batch doesn't see its own keys and gives the same rows again."""
-    spark = batch.sparkSession
-    one = batch.distinct()
-    if keys != ("record_id",):
-        one = one.groupBy(*keys).agg(F.min_by(F.struct(*batch.columns), "record_id").alias("row")).select("row.*")
-    one = one.withColumn("day", F.to_date("received_at")).persist()
-    kinds = T.StructType([*(f for f in one.schema.fields if f.name in keys), T.StructField("batch_id", T.LongType()), T.StructField("day", T.DateType())])
-    spark.createDataFrame([], kinds).write.mode("ignore").partitionBy("day", "batch_id").parquet(ledger)
-    # One row for each day that the batch touches.
-    seen = (spark.read.schema(kinds).parquet(ledger).where(F.col("batch_id") < batch_id)
-            .join(F.broadcast(one.select("day").distinct()), "day", "left_semi"))
-    fresh = one.join(seen, ["day", *keys], "left_anti").persist()
-    try:
-        yield fresh.select(*batch.columns)
-        # Last, as a write makes Spark forget what it has cached from that path.
-        idempotent_batch_write(fresh.select(*keys, "day"), ledger, batch_id, ["day"])
-    finally:
-        fresh.unpersist()
-        one.unpersist()
-
-
-def ledger_of(checkpoint: str) -> str:
-    """Where a query keeps the keys it has seen: beside its checkpoint."""
-    return checkpoint.rstrip("/") + "-seen"
+def once(records: DataFrame) -> DataFrame:
+    """Each record once, however late it or a copy of it comes.
+
+    The record ids seen are in Spark's state store, which the checkpoint covers.
+    Without a watermark none is forgotten: a batch looks up only its own ids."""
+    return records.dropDuplicates(["record_id"])
+
+
+def first_of_each(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """For every value of `keys` the row that is least by `order`, given out in the
+    batch that brings it.  `read_at`, the time of a row's batch, can be part of the
+    order: where it comes first, later rows never replace earlier ones.
+
+    The rows are an aggregate in the state store; write them in update mode."""
+    others = [c for c in rows.columns if c not in (*keys, *order)]
+    best = F.min(F.struct(*order, *[c for c in ("read_at",) if c not in order], *others)).alias("best")
+    updated = rows.withColumn("read_at", F.current_timestamp()).groupBy(*keys).agg(best)
+    return updated.where(F.col("best.read_at") == F.current_timestamp()).select(*[c if c in keys else f"best.{c}" for c in rows.columns])
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

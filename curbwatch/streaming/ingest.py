@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbwatch.operators import messages
 from curbwatch.operators.activity import delivery_lag_seconds
-from curbwatch.streaming.common import idempotent_batch_write, ledger_of, new_rows, record_stream, run, stored
+from curbwatch.streaming.common import idempotent_batch_write, once, record_stream, run, stored
 
 LAKE_PARTITIONS = ["year", "month", "day", "hour"]
 
@@ -33,10 +33,9 @@ def read_message_stream(spark: SparkSession, source: str | DataFrame, sink: str,
     stored(spark, sink, RECORDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
-            idempotent_batch_write(new, sink, batch_id)
+        idempotent_batch_write(batch, sink, batch_id)
 
-    return run(records.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(once(records).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_ingest(spark: SparkSession, source: str | DataFrame, lake: str, quarantine: str, checkpoint: str,
@@ -49,13 +48,14 @@ def stream_ingest(spark: SparkSession, source: str | DataFrame, lake: str, quara
     stored(spark, quarantine, "record_id long, received_at timestamp, reason string")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
-            flat = receipt_hour_parts(messages.flatten_messages(new.filter(F.col("reason").isNull())))
-            idempotent_batch_write(flat, lake, batch_id, LAKE_PARTITIONS, spread_by="record_id")
-            idempotent_batch_write(new.filter(F.col("reason").isNotNull())
-                                   .select("record_id", "received_at", "reason"), quarantine, batch_id)
+        batch.persist()
+        flat = receipt_hour_parts(messages.flatten_messages(batch.filter(F.col("reason").isNull())))
+        idempotent_batch_write(flat, lake, batch_id, LAKE_PARTITIONS, spread_by="record_id")
+        idempotent_batch_write(batch.filter(F.col("reason").isNotNull())
+                               .select("record_id", "received_at", "reason"), quarantine, batch_id)
+        batch.unpersist()
 
-    return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(once(decoded).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def write_split_tables(spark: SparkSession, source: str | DataFrame, positions: str, violations: str,
@@ -63,16 +63,17 @@ def write_split_tables(spark: SparkSession, source: str | DataFrame, positions:
                        max_files_per_trigger: int | None = None):
     """Every parsed record to the positions table and every violation detail
     to the violations table; each micro-batch writes both exactly once."""
-    decoded = messages.decode_records(record_stream(spark, source, max_files_per_trigger)).select(*messages.PARSED_COLUMNS, "reason")
+    parsed = messages.parsed_messages(record_stream(spark, source, max_files_per_trigger))
     stored(spark, positions, POSITIONS)
     stored(spark, violations, VIOLATIONS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with new_rows(batch.filter(F.col("reason").isNull()), batch_id, ledger_of(checkpoint)) as new:
-            idempotent_batch_write(messages.split_positions(new), positions, batch_id)
-            idempotent_batch_write(messages.split_violations(new), violations, batch_id)
+        batch.persist()
+        idempotent_batch_write(messages.split_positions(batch), positions, batch_id)
+        idempotent_batch_write(messages.split_violations(batch), violations, batch_id)
+        batch.unpersist()
 
-    return run(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(once(parsed).writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def stream_late_arrivals(spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str,
@@ -86,7 +87,6 @@ def stream_late_arrivals(spark: SparkSession, source: str | DataFrame, sink: str
     stored(spark, sink, LATE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with new_rows(batch, batch_id, ledger_of(checkpoint)) as new:
-            idempotent_batch_write(new, sink, batch_id)
+        idempotent_batch_write(batch, sink, batch_id)
 
-    return run(late.writeStream.foreachBatch(write), checkpoint, trigger)
+    return run(once(late).writeStream.foreachBatch(write), checkpoint, trigger)

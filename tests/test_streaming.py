@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curbwatch.operators import alerts as alert_ops
 from curbwatch.operators import messages
 from curbwatch.operators.activity import delivery_lag_seconds
+from curbwatch.schemas import RECORD
 from curbwatch.sources.tables import read_table
 from curbwatch.streaming import alerts, ingest, windows
 from tests import reference as ref
@@ -132,13 +133,13 @@ def test_hourly_counts_and_sessions(spark, small, two_part_log, tmp_path):
         if step == 0:
             add_second()
     parsed = messages.parse_messages(read_table(spark, small, "drone_messages"))
-    counts = windows.hourly_counts(spark, hc)
+    counts = windows.hourly_counts(spark, hc, ck1)
     want = (parsed.filter(F.col("violation_code").isNotNull())
             .groupBy(F.window("received_at", "1 hour").alias("w"), "violation_code").count()
             .select(F.col("w.start").alias("window_start"), "violation_code", F.col("count").alias("n")))
     assert _rows(counts, ["window_start", "violation_code", "n"]) == _rows(want)
 
-    sessions = windows.drone_sessions(spark, ss)
+    sessions = windows.drone_sessions(spark, ss, ck2)
     by_drone = collections.defaultdict(list)
     for r in parsed.filter(F.col("drone_id").isNotNull()).collect():
         by_drone[r.drone_id].append((r.received_at, r.has_violation))
@@ -226,18 +227,68 @@ def test_late_records_count_in_every_stream(spark, odd, tmp_path):
     assert _rows(read("positions"), ["record_id", "date"]) == _rows(parsed, ["record_id", "date"])
     assert _rows(read("late"), ["record_id"]) == _rows(delivery_lag_seconds(parsed).filter("lag_seconds > 3600"), ["record_id"])
     counted = parsed.filter("violation_code is not null")
-    assert windows.hourly_counts(spark, at("hourly")).agg(F.sum("n")).first()[0] == counted.count()
+    assert windows.hourly_counts(spark, at("hourly"), at("c5")).agg(F.sum("n")).first()[0] == counted.count()
     flown = parsed.filter("drone_id is not null")
     one_go = windows.merge_sessions(windows.session_pieces(flown))
-    assert _rows(windows.drone_sessions(spark, at("sessions")), ["drone_id", "session_start", "records", "violations"]) == \
+    assert _rows(windows.drone_sessions(spark, at("sessions"), at("c6")), ["drone_id", "session_start", "records", "violations"]) == \
         _rows(one_go, ["drone_id", "first", "records", "violations"])
     assert _rows(windows.current_fleet(spark, at("fleet"))) == _rows(windows.latest_positions(parsed))
     env = alert_ops.distinct_alerts(alert_ops.alert_envelopes(records))
     assert _rows(read("outbox"), ["dedup_id", "body"]) == _rows(env, ["dedup_id", "body"])
     dismissals = spark.createDataFrame([], "body string, dismissed_at timestamp")
     assert _rows(alerts.open_alerts(spark, at("inbox"), dismissals)) == _rows(alert_ops.open_inbox(env, dismissals), ["body", "first_seen"])
-    closed = windows.hourly_counts(spark, at("hourly"), closed_only=True)
-    assert 0 < closed.count() < windows.hourly_counts(spark, at("hourly")).count()
+    newest = parsed.agg(F.max("received_at")).first()[0]
+    closed = windows.hourly_counts(spark, at("hourly"), at("c5"), closed_only=True)
+    assert _rows(closed) == _rows(windows.hourly_counts(spark, at("hourly"), at("c5")).filter(F.col("window_end") + F.expr("INTERVAL 10 MINUTES") <= F.lit(newest)))
+
+
+def test_hours_and_sessions_are_written_when_they_close(spark, tmp_path):
+    """Made-up messages: violations and heartbeats of two drones, some of them late."""
+    import datetime as dt
+    src, at = str(tmp_path / "log"), lambda name: str(tmp_path / name)
+    sent = []
+
+    def receive(*records):
+        rows = []
+        for minute, drone, code in records:
+            violation = f', "violation": {{"violationCode": "{code}"}}' if code else ""
+            rows.append((len(sent) + len(rows), "t", 0, dt.datetime(2023, 4, 1, 10) + dt.timedelta(minutes=minute), f'{{"DroneId": "{drone}"{violation}}}'.encode()))
+        sent.extend(rows)
+        spark.createDataFrame(rows + sent[:1], RECORD).coalesce(1).write.mode("append").parquet(src)  # with a redelivered copy
+        windows.stream_violation_counts_hourly(spark, src, at("hours"), at("c1"))
+        windows.stream_drone_sessions(spark, src, at("sessions"), at("c2"))
+        hours = [{(r.window_start.hour, r.violation_code): r.n for r in windows.hourly_counts(spark, at("hours"), at("c1"), x).collect()} for x in (True, False)]
+        flown = [{(r.drone_id, r.session_start.hour * 60 + r.session_start.minute - 600): r.records for r in windows.drone_sessions(spark, at("sessions"), at("c2"), x).collect()}
+                 for x in (True, False)]
+        return hours, flown
+
+    assert receive((5, 1, 38), (50, 1, 38), (65, 2, 38)) == ([{}, {(10, 38): 2, (11, 38): 1}], [{("1", 5): 1}, {("1", 5): 1, ("1", 50): 1, ("2", 65): 1}])
+    # A heartbeat closes the hour from ten and the first session.
+    assert receive((72, 2, None)) == ([{(10, 38): 2}, {(10, 38): 2, (11, 38): 1}], [{("1", 5): 1}, {("1", 5): 1, ("1", 50): 1, ("2", 65): 2}])
+    # A late record corrects the closed hour and joins a written session with an open one.
+    assert receive((30, 1, 38)) == ([{(10, 38): 3}, {(10, 38): 3, (11, 38): 1}], [{("1", 5): 1}, {("1", 5): 3, ("2", 65): 2}])
+    assert receive((130, 3, None)) == ([{(10, 38): 3, (11, 38): 1}] * 2, [{("1", 5): 3, ("2", 65): 2}, {("1", 5): 3, ("2", 65): 2, ("3", 130): 1}])
+
+
+def test_a_stopped_fleet_update_loses_no_drone(spark, small, tmp_path, monkeypatch):
+    from curbwatch.sources import versions
+    src, at = str(tmp_path / "log"), lambda name: str(tmp_path / name)
+    os.makedirs(src)
+    (first, one), (second, two) = _split_log(small, src, 2)
+    pq.write_table(first, one)
+    windows.fleet_last_position(spark, src, at("fleet"), at("ck"))
+    before = _rows(windows.current_fleet(spark, at("fleet")))
+    pq.write_table(second, two)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the version was listed")
+
+    with monkeypatch.context() as m, pytest.raises(Exception):
+        m.setattr(versions, "finish", stop)
+        windows.fleet_last_position(spark, src, at("fleet"), at("ck"))
+    assert before and _rows(windows.current_fleet(spark, at("fleet"))) == before
+    windows.fleet_last_position(spark, src, at("fleet"), at("ck"))
+    assert _rows(windows.current_fleet(spark, at("fleet"))) == _rows(windows.latest_positions(messages.parse_messages(read_table(spark, small, "drone_messages"))))
 
 
 def test_a_log_without_alerts_or_violations(spark, small, tmp_path):
