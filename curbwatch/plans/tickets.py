@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.operators import tickets as ops
@@ -86,26 +86,33 @@ def write_backfill(exports: DataFrame, precincts: DataFrame, out: str) -> dict[s
       lake/      the ';' observation lines (text)
       rows/      the typed observation rows (Parquet)
       rejects/   rejected lines with their reason (Parquet)
-    The validated lines are persisted once and reused by the three writes."""
+    The rejects also hold one row without a line_id for every file, so a corrected
+    file without rejects replaces its old ones; read them with `read_rejects`.  The
+    validated lines are persisted once and reused by the three writes, which bring
+    each file's rows together first."""
     raw = ops.read_raw_tickets(exports).persist(StorageLevel.MEMORY_AND_DISK)
+    paths = {table: f"{out}/{table}" for table in ("lake", "rows", "rejects")}
+    files = exports.select("source_file").distinct()
+
+    def by_file(rows: DataFrame) -> DataFrameWriter:
+        return (rows.hint("rebalance", F.col("source_file")).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic").partitionBy("source_file"))
+
     try:
         rows = ops.backfill(raw, precincts)
-        paths = {"lake": f"{out}/lake", "rows": f"{out}/rows", "rejects": f"{out}/rejects"}
-        (ops.observation_lines(rows, "source_file")
-         .select("source_file", "line")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").text(paths["lake"]))
-        (rows.select("source_file", *ops.BACKFILL_COLUMNS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(paths["rows"]))
-        (ops.rejects(raw)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(paths["rejects"]))
+        by_file(ops.observation_lines(rows, "source_file").select("source_file", "line")).text(paths["lake"])
+        by_file(rows.select("source_file", *ops.BACKFILL_COLUMNS)).parquet(paths["rows"])
+        by_file(ops.rejects(raw).unionByName(files, allowMissingColumns=True)).parquet(paths["rejects"])
         return paths
     finally:
         raw.unpersist()
 
 
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines that `write_backfill` wrote."""
+    return spark.read.parquet(path).filter(F.col("line_id").isNotNull())
+
+
 def ticket_backfill(spark: SparkSession, base: str) -> DataFrame:
     """Run the backfill into a fresh folder and return the stored ticket rows."""
     use_utc(spark)

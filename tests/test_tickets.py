@@ -216,3 +216,16 @@ def test_observation_lines_are_stored_in_the_lake(spark, odd):
         got = plans.ticket_observation_lines(spark, odd)
         assert sorted(map(tuple, _stored(spark, got, "lake").select("line_id", "source_file", "line").collect())) == want
         assert sorted(map(tuple, got.collect())) == [(k, line) for k, _, line in want]
+
+
+def test_a_corrected_file_leaves_no_old_reject(spark, odd, tmp_path):
+    exports, precincts, out = read_table(spark, odd, "ticket_exports"), read_table(spark, odd, "precincts"), str(tmp_path / "tickets")
+
+    def stored(lines):
+        paths = plans.write_backfill(lines, precincts, out)
+        return [{r.line_id for r in rows.collect()} for rows in (spark.read.parquet(paths["rows"]), plans.read_rejects(spark, paths["rejects"]))]
+
+    accepted, rejected = stored(exports)
+    assert rejected and accepted | rejected == {r.line_id for r in exports.filter("line_no > 1").collect()}
+    # Made-up correction: the files come again without their bad lines.
+    assert stored(exports.filter(~F.col("line_id").isin(list(rejected)))) == [accepted, set()]
