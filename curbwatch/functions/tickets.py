@@ -18,7 +18,7 @@ QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 CSV_FIELD = r',(' + QUOTED_FIELD + r'(?=,|\z)|[^,]*+)'
 
 # Zero-based positions of the fields used downstream.
-SUMMONS, ISSUE_DATE, CODE, PRECINCT, TIME = 0, 4, 5, 14, 19
+SUMMONS, PLATE, STATE, ISSUE_DATE, CODE, PRECINCT, TIME = 0, 1, 2, 4, 5, 14, 19
 
 # Point given to tickets whose precinct is not in the precinct table.
 FALLBACK_LATITUDE = 40.7205994

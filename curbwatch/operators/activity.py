@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbwatch.functions.geo import strictly_inside
 from curbwatch.functions.timeparts import parse_event_time
 
 URGENT_CODE = 100
@@ -73,3 +74,37 @@ def approx_lag_quantiles(parsed: DataFrame, qs=LAG_QUANTILES, accuracy: int = 10
     return arr.select(F.posexplode("v").alias("i", "lag_seconds")).select(
         F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("i") + 1).alias("q"),
         "lag_seconds")
+
+
+CELLS_PER_DEGREE = 200
+
+
+def patrol_gaps(parsed: DataFrame, cells_per_degree: int = CELLS_PER_DEGREE) -> DataFrame:
+    """How long each grid cell went without a drone, heartbeats included.
+
+    The period runs from the first to the last time of all messages inside the
+    service envelope; the time before a cell's first message and after its last
+    count as gaps.  Of equally long gaps the earliest is given.  Days of a cell are
+    summed up first, so a very busy cell is shared by many tasks."""
+    seconds = F.unix_seconds("event_ts")
+    seen = (parsed.select(parse_event_time(F.col("date")).alias("event_ts"), "latitude", "longitude")
+            .filter(F.col("event_ts").isNotNull() & strictly_inside(F.col("longitude"), F.col("latitude"))))
+    cell = ["cell_lat", "cell_lon"]
+    moments = (seen.select(*[F.floor(F.col(c) * F.lit(float(cells_per_degree))).cast("int").alias(name) for c, name in zip(("latitude", "longitude"), cell)],
+                           F.to_date("event_ts").alias("day"), seconds.alias("at"))
+               .groupBy(*cell, "day", "at").agg(F.count(F.lit(1)).alias("n")))
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct((end - start).alias("seconds"), (-start).alias("before"))  # the greatest is the longest, then the earliest
+
+    within = Window.partitionBy(*cell, "day").orderBy("at")
+    days = (moments.withColumn("gap", gap(F.lag("at", 1).over(within), F.col("at"))).groupBy(*cell, "day")
+            .agg(F.sum("n").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"), F.max(F.when(F.col("gap.seconds").isNotNull(), F.col("gap"))).alias("gap"))
+            .checkpoint())
+    start, end = days.agg(F.min("first"), F.max("last")).first()
+    between = Window.partitionBy(*cell).orderBy("day")
+    whole = days.withColumn("idle", gap(F.coalesce(F.lag("last").over(between), F.lit(start).cast("long")), F.col("first")))
+    cells = whole.groupBy(*cell).agg(F.sum("n").alias("messages"), F.max("last").alias("last"), F.max("gap").alias("gap"), F.max("idle").alias("idle"))
+    longest = F.greatest("gap", "idle", gap(F.col("last"), F.lit(end).cast("long")))
+    return cells.select(*cell, "messages", F.timestamp_seconds("last").alias("last_seen"), longest.alias("longest")).select(
+        *cell, "messages", "last_seen", F.col("longest.seconds").alias("longest_gap_seconds"), F.timestamp_seconds(-F.col("longest.before")).alias("gap_start"))

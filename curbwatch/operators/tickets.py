@@ -151,3 +151,18 @@ def top_codes_per_precinct(rows: DataFrame, k: int = 3) -> DataFrame:
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("precinct", "rank", "violation_code", "n"))
+
+
+def vehicle_ticket_history(raw: DataFrame) -> DataFrame:
+    """Per vehicle (plate and state, without outer spaces and in upper case): its
+    accepted tickets, their distinct codes, and the first and last day of issue.
+
+    Lines with identical text count once, whichever files they are in; lines
+    without a plate are left out."""
+    f = F.col("fields")
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    owner = [F.translate(F.trim(tf.field(f, place)), lower, upper).alias(name) for name, place in (("plate", tf.PLATE), ("state", tf.STATE))]
+    issued = tf.iso_date_of_us_date(tf.field(f, tf.ISSUE_DATE)).cast("date").alias("issued")
+    lines = with_validation(raw).filter("accepted").select("line", *owner, code_number(tf.field(f, tf.CODE)).alias("code"), issued).distinct()
+    return lines.filter("plate != ''").groupBy("plate", "state").agg(
+        F.count(F.lit(1)).alias("tickets"), F.count_distinct("code").alias("codes"), F.min("issued").alias("first_issued"), F.max("issued").alias("last_issued"))

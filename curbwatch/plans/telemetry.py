@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbwatch.operators import activity, distribution, messages
-from curbwatch.session import run_dir, use_utc
+from curbwatch.session import run_dir, shared_dir, use_utc
 from curbwatch.sources.tables import read_table, store
 
 
@@ -56,6 +56,12 @@ def drone_activity_summary(spark: SparkSession, base: str) -> DataFrame:
     return activity.drone_activity_summary(parsed(spark, base))
 
 
+def patrol_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """How long each part of the city went without a drone passing."""
+    shared_dir(spark)
+    return activity.patrol_gaps(parsed(spark, base))
+
+
 def duplicate_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     return activity.duplicate_delivery_audit(records(spark, base))
 

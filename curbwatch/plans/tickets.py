@@ -70,6 +70,10 @@ def top_codes_per_precinct(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_codes_per_precinct(backfill_rows(spark, base))
 
 
+def vehicle_ticket_history(spark: SparkSession, base: str) -> DataFrame:
+    return ops.vehicle_ticket_history(raw_tickets(spark, base))
+
+
 def ticket_observation_lines(spark: SparkSession, base: str) -> DataFrame:
     """Store the observation lines with their export file in a ticket lake table
     of this run and return them from there."""
