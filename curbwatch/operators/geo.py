@@ -99,7 +99,7 @@ def colorize(cells: DataFrame) -> DataFrame:
     """RGBA colour of each occupied cell from its 0..255 intensity: yellow for
     the lightest cells through red for the heaviest, more opaque as it heats."""
     i = F.col("intensity")
-    return cells.select("px", "py", "weight", "intensity",
+    return cells.select("*",
                         F.lit(255).alias("red"), (F.lit(255) - i).alias("green"), F.lit(0).alias("blue"),
                         (F.lit(96) + F.floor(i * 159 / 255)).cast("int").alias("alpha"))
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbwatch.functions.geo import strictly_inside
-from curbwatch.operators import clustering, enforcement, forecast, incidents
+from curbwatch.operators import clustering, enforcement, forecast, incidents, outcomes
 from curbwatch.plans.lake import curated
 from curbwatch.plans.telemetry import parsed
-from curbwatch.plans.tickets import raw_tickets
-from curbwatch.session import shared_dir
-from curbwatch.sources.tables import read_table
+from curbwatch.plans.tickets import backfill_rows, raw_tickets
+from curbwatch.session import run_dir, shared_dir
+from curbwatch.sources.tables import read_table, store
 
 
 def violation_hotspots(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
@@ -43,3 +43,11 @@ def violation_incidents(spark: SparkSession, base: str) -> DataFrame:
 def enforcement_gap(spark: SparkSession, base: str) -> DataFrame:
     """Per station and month, violations seen by drones and tickets issued."""
     return enforcement.enforcement_gap(curated(spark, base), raw_tickets(spark, base), read_table(spark, base, "precincts"))
+
+
+def incident_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Every parking incident with the ticket it led to, if any."""
+    precincts = read_table(spark, base, "precincts")
+    seen = store(incidents.sightings(parsed(spark, base)), f"{run_dir(spark, 'incident_outcomes')}/sightings")
+    placed = outcomes.incidents_at_stations(incidents.violation_incidents(seen), seen, precincts)
+    return outcomes.incident_outcomes(placed, outcomes.tickets_at_stations(backfill_rows(spark, base), precincts))

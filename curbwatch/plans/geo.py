@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbwatch.operators import clustering
+from curbwatch.operators import clustering, tiles
 from curbwatch.operators import geo as ops
-from curbwatch.session import shared_dir
-from curbwatch.sources.tables import read_table
+from curbwatch.session import run_dir, shared_dir
+from curbwatch.sources.tables import read_table, store
 
 
 def points(spark: SparkSession, base: str) -> DataFrame:
@@ -83,6 +83,15 @@ def heatmap_render(spark: SparkSession, base: str) -> DataFrame:
     return ops.render_heatmap(cells, bounding_box(spark, base))
 
 
+def heatmap_tiles(spark: SparkSession, base: str, max_zoom: int = tiles.MAX_ZOOM) -> DataFrame:
+    """Store the heat map for web maps: the pixels of every zoom, which are returned,
+    and a table of one image per tile."""
+    out = run_dir(spark, "heatmap_tiles")
+    pixels = store(tiles.tile_pixels(clipped(spark, base), max_zoom), f"{out}/pixels")
+    store(tiles.tile_images(pixels), f"{out}/images")
+    return pixels
+
+
 def pixel_clusters(spark: SparkSession, base: str) -> DataFrame:
     shared_dir(spark)
     return clustering.pixel_clusters(weights(spark, base))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbwatch.operators import activity, distribution, messages
+from curbwatch.operators import activity, distribution, messages, revisions
 from curbwatch.session import run_dir, shared_dir, use_utc
 from curbwatch.sources.tables import read_table, store
 
@@ -62,6 +63,16 @@ def patrol_gaps(spark: SparkSession, base: str) -> DataFrame:
     return activity.patrol_gaps(parsed(spark, base))
 
 
+def daily_report_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every published version of the daily violation counts: the log's history at
+    once, then its last date of receipt as a nightly run adds it."""
+    log, path = records(spark, base), f"{run_dir(spark, 'daily_report_revisions')}/reports"
+    last = F.lit(log.agg(F.to_date(F.max("received_at"))).first()[0]).cast("timestamp")
+    for dates in (F.col("received_at") < last, F.col("received_at") >= last):
+        revisions.add_revisions(messages.parse_messages(log.filter(dates)), path)
+    return revisions.read_revisions(spark, path)
+
+
 def duplicate_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     return activity.duplicate_delivery_audit(records(spark, base))
 
