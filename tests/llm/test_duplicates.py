@@ -52,6 +52,33 @@ def test_all_close_pairs_are_found_once(spark, max_bits):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+@pytest.mark.parametrize("max_bits", [1, 4])
+def test_close_groups_equal_brute_force(spark, max_bits):
+    random.seed(max_bits)
+    bits = {0, (1 << 64) - 1}
+    for _ in range(30):  # chains, whose ends are far apart, and crowds around one fingerprint
+        x = middle = random.getrandbits(64)
+        for _ in range(12):
+            x ^= sum(1 << b for b in random.sample(range(64), random.randint(1, max_bits + 1)))
+            bits |= {x, middle ^ (1 << random.randrange(64))}
+    signed = {x - (1 << 64) if x >> 63 else x: x for x in bits}
+    close = [(a, b) for a in signed for b in signed if a < b and (signed[a] ^ signed[b]).bit_count() <= max_bits]
+    groups = groups_of(signed, close)
+    least = {}
+    for x in sorted(signed):
+        least.setdefault(groups[x], x)
+    rows = simhash.close_groups(spark.createDataFrame([(x,) for x in signed], "bits long"), max_bits).collect()
+    assert {r.bits: r.root for r in rows} == {x: least[groups[x]] for pair in close for x in pair}
+    assert len(rows) == len({r.bits for r in rows}) > 200
+
+
+def test_a_crowd_keeps_one_link_each(spark):
+    crowd = [(1 << a) | (1 << b) for a in range(40) for b in range(a)]
+    members = spark.createDataFrame([(x, x) for x in crowd], "bits long, root long")
+    assert simhash._one_link_each(members, 4).count() == len(crowd)
+    assert {r.root for r in simhash.close_groups(members.select("bits")).collect()} == {min(crowd)}
+
+
 def near_copies():
     random.seed(7)
     words = [f"w{k}" for k in range(500)]
