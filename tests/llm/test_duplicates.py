@@ -5,9 +5,10 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from curbwatch.llm import decontamination, repeats, simhash
-from curbwatch.operators.components import connected_components
+from curbwatch.operators.components import _contracted, connected_components
 
 
 def slow_fingerprint(text, n=4):
@@ -39,6 +40,24 @@ def test_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_a_long_chain_takes_few_jobs(spark):
+    links = spark.range(3000).select("id", F.col("id") + 1)
+    spark.sparkContext.setJobGroup("chain", "links of a chain")
+    assert connected_components(links.toDF("a", "b")).where("root = 0").count() == 3000
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 40
+    spark.sparkContext.setJobGroup("", "")
+
+
+@pytest.mark.parametrize("most_held", [0, 5, 1000])
+def test_contracted_links_connect_the_same(spark, most_held):
+    random.seed(most_held)
+    links = [tuple(sorted(random.sample(range(300), 2), reverse=True)) for _ in range(250)]
+    got = _contracted(spark.createDataFrame(links, "node long, other long").repartition(3), most_held).collect()
+    nodes = {n for link in links for n in link}
+    assert groups_of(nodes, got) == groups_of(nodes, links) and len(got) <= len(links)
+    assert all(r.node > r.other for r in got)
+
+
 @pytest.mark.parametrize("max_bits", [1, 4, 6])
 def test_all_close_pairs_are_found_once(spark, max_bits):
     random.seed(max_bits)
