@@ -6,16 +6,17 @@ yet a busy station is not one long task.  Incidents leave in the order they came
 that one hour hands to the next is how many have left.  Whatever that number is, an hour
 turns it into min(max(number + a, b), c).  Every hour finds its a, b and c by itself, a
 short pass over the hours then tells each where it starts, and every hour deals its
-tickets by itself."""
+tickets by itself.  Events and hours stream through the tasks in order, so memory grows
+neither with a busy hour nor with a long history."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from curbwatch.functions.timeparts import parse_event_time
 from curbwatch.operators.enforcement import nearest_station, stations
@@ -25,11 +26,9 @@ from curbwatch.sources.tables import store
 
 WINDOW_MINUTES = 120
 _HOUR = 3_600_000_000
-# What happens at one instant happens in this order.
-_SEEN, _TICKET, _LEAVES = 0, 1, 2
+# What happens at one instant happens in this order.  An hour opens with what came before it.
+_OPENS, _SEEN, _TICKET, _LEAVES = -1, 0, 1, 2
 _QUEUE = ["station", "violation_code"]
-_NUMBERS = T.ArrayType(T.LongType())
-_HOUR_STARTS = T.ArrayType(T.StructType().add("hour", T.LongType()).add("start", T.LongType()))
 
 
 def incidents_at_stations(incidents: DataFrame, sightings: DataFrame, precincts: DataFrame) -> DataFrame:
@@ -48,55 +47,66 @@ def tickets_at_stations(backfilled: DataFrame, precincts: DataFrame) -> DataFram
     return lines.join(broadcast_if_small(at), "precinct").select("line_id", *_QUEUE, "issued_at")
 
 
-@F.arrow_udf(_NUMBERS)
-def _effect(kinds: pa.Array, seen: pa.Array, left: pa.Array) -> pa.Array:
-    """a, b and c of each hour, before which so many were `seen` and had waited too long."""
-    out = []
-    for events, came, gone in zip(kinds.to_pylist(), seen.to_pylist(), left.to_pylist()):
-        a, b, c = 0, 0, 1 << 62
-        for kind in events:
-            if kind == _SEEN:
+def _effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """a, b and c of each hour, from its events in order."""
+    hour, a, b, c, came, gone = None, 0, 0, 0, 0, 0
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip((*_QUEUE, "hour", "a", "b", "c"), row)) for row in rows], schema)
+
+    for batch in batches:
+        schema = pa.schema([*[batch.schema.field(k) for k in (*_QUEUE, "hour")], *[(k, pa.int64()) for k in "abc"]])
+        ended = []
+        for *key, kind, seen, left in zip(*[batch[k].to_pylist() for k in (*_QUEUE, "hour", "kind", "seen", "left")]):
+            if kind == _OPENS:
+                if hour:
+                    ended.append((*hour, a, b, c))
+                hour, a, b, c, came, gone = key, 0, 0, 1 << 62, seen, left
+            elif kind == _SEEN:
                 came += 1
             elif kind == _TICKET:
                 a, b, c = a + 1, min(b + 1, came), min(c + 1, came)
             else:
                 gone += 1
                 b, c = max(b, gone), max(c, gone)
-        out.append((a, b, c))
-    return pa.array(out, pa.list_(pa.int64()))
-
-
-@F.arrow_udf(_HOUR_STARTS)
-def _starts(hours: pa.Array) -> pa.Array:
-    """How many have left before each of a queue's hours."""
-    out = []
-    for queue in hours.to_pylist():
-        number, starts = 0, []
-        for hour in queue:
-            starts.append({"hour": hour["hour"], "start": number})
-            a, b, c = hour["effect"]
+        yield table(ended)
+    if hour:
+        yield table([(*hour, a, b, c)])
+
+
+def _starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many have left before each of a queue's hours, in order, as `number`."""
+    queue, number = None, 0
+    for batch in batches:
+        numbers = []
+        for *key, a, b, c in zip(*[batch[k].to_pylist() for k in (*_QUEUE, "a", "b", "c")]):
+            if key != queue:
+                queue, number = key, 0
+            numbers.append(number)
             number = min(max(number + a, b), c)
-        out.append(starts)
-    return pa.array(out, pa.list_(pa.struct([("hour", pa.int64()), ("start", pa.int64())])))
-
-
-@F.arrow_udf(_NUMBERS)
-def _dealt(kinds: pa.Array, seen: pa.Array, left: pa.Array, start: pa.Array) -> pa.Array:
-    """For each event of an hour the number, from 1, of the incident that gets this ticket; else null."""
-    out = []
-    for events, came, gone, number in zip(*[x.to_pylist() for x in (kinds, seen, left, start)]):
-        dealt = []
-        for kind in events:
-            taken = kind == _TICKET and number < came
-            if kind == _SEEN:
-                came += 1
+        yield pa.RecordBatch.from_arrays([*[batch[k] for k in (*_QUEUE, "hour")], pa.array(numbers, pa.int64())], [*_QUEUE, "hour", "number"])
+
+
+def _dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Events with `number`, from 1: an incident's own, and that of the incident that
+    gets this ticket; else null."""
+    came = gone = number = 0
+    for batch in batches:
+        numbers = []
+        for kind, seen, left, start in zip(*[batch[k].to_pylist() for k in ("kind", "seen", "left", "number")]):
+            own = None
+            if kind == _OPENS:
+                came, gone, number = seen, left, start
+            elif kind == _SEEN:
+                own = came = came + 1
             elif kind == _LEAVES:
                 gone += 1
                 number = max(number, gone)
-            number += taken
-            dealt.append(number if taken else None)
-        out.append(dealt)
-    return pa.array(out, pa.list_(pa.int64()))
+            elif number < came:
+                own = number = number + 1
+            numbers.append(own)
+        names = [*_QUEUE, "at", "kind", "id"]
+        yield pa.RecordBatch.from_arrays([*[batch[k] for k in names], pa.array(numbers, pa.int64())], [*names, "number"])
 
 
 def incident_outcomes(incidents: DataFrame, tickets: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -112,24 +122,30 @@ def incident_outcomes(incidents: DataFrame, tickets: DataFrame, minutes: int = W
 
     first, issued = F.unix_micros("first_seen"), F.unix_micros("issued_at")
     events = incidents.select(*_QUEUE, F.inline(F.array(event(first, _SEEN, "incident_id"), event(first + minutes * 60_000_000, _LEAVES, "incident_id"))))
-    events = events.union(tickets.select(*_QUEUE, F.inline(F.array(event(issued, _TICKET, "line_id")))))
-    hours = events.groupBy(*_QUEUE, F.floor(F.col("at") / _HOUR).alias("hour")).agg(
-        F.array_sort(F.collect_list(F.struct("at", "kind", "id"))).alias("events"),
-        *[F.count_if(F.col("kind") == kind).alias(name) for name, kind in (("seen", _SEEN), ("left", _LEAVES))])
+    events = events.union(tickets.dropna(subset=_QUEUE).select(*_QUEUE, F.inline(F.array(event(issued, _TICKET, "line_id")))))
+    out = run_dir(incidents.sparkSession, "incident_outcomes")
+    events = store(events.withColumn("hour", F.floor(F.col("at") / _HOUR)), f"{out}/events")
+
+    hours = events.groupBy(*_QUEUE, "hour").agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in (("seen", _SEEN), ("left", _LEAVES))])
     before = Window.partitionBy(*_QUEUE).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    for name in ("seen", "left"):
-        hours = hours.withColumn(f"{name}_before", F.coalesce(F.sum(name).over(before), F.lit(0)))
-    state = ["events.kind", "seen_before", "left_before"]
-    hours = store(hours.withColumn("effect", _effect(*state)), f"{run_dir(incidents.sparkSession, 'incident_outcomes')}/hours")
-
-    starts = (hours.groupBy(*_QUEUE).agg(F.array_sort(F.collect_list(F.struct("hour", "effect"))).alias("hours"))
-              .select(*_QUEUE, F.inline(_starts("hours"))))
-    dealt = (hours.join(starts, [*_QUEUE, "hour"])
-             .select(*_QUEUE, F.explode(F.arrays_zip("events", _dealt(*state, "start").alias("number"))).alias("e"))
-             .where("e.number IS NOT NULL")
-             .select(*_QUEUE, "e.number", F.col("e.events.id").alias("line_id"), F.timestamp_micros("e.events.at").alias("issued_at")))
-    waiting = (hours.select(*_QUEUE, "seen_before", F.posexplode(F.filter("events", lambda e: e["kind"] == _SEEN)).alias("place", "e"))
-               .select(*_QUEUE, (F.col("seen_before") + F.col("place") + 1).alias("number"),
-                       F.col("e.id").alias("incident_id"), F.timestamp_micros("e.at").alias("first_seen")))
-    return (waiting.join(dealt, [*_QUEUE, "number"], "left")
-            .select("incident_id", *_QUEUE, "first_seen", "line_id", "issued_at"))
+    opening = hours.select(*_QUEUE, "hour", F.lit(_OPENS).alias("kind"), *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(name) for name in ("seen", "left")])
+
+    def in_order(openings: DataFrame) -> DataFrame:
+        rows = events.unionByName(openings, allowMissingColumns=True)
+        return rows.repartition(*_QUEUE, "hour").sortWithinPartitions(*_QUEUE, "hour", "at", "kind", "id")
+
+    key = ", ".join(f"{k} {kind}" for k, kind in events.select(*_QUEUE).dtypes)
+    effects = in_order(opening).mapInArrow(_effects, f"{key}, hour long, a long, b long, c long")
+    starts = effects.repartition(*_QUEUE).sortWithinPartitions(*_QUEUE, "hour").mapInArrow(_starts, f"{key}, hour long, number long")
+    # Each hour's two openings, what came before and where it starts, become one.
+    opening = opening.unionByName(starts, allowMissingColumns=True).groupBy(*_QUEUE, "hour").agg(
+        F.lit(_OPENS).alias("kind"), *[F.max(name).alias(name) for name in ("seen", "left", "number")])
+    dealt = in_order(opening).mapInArrow(_dealt, f"{key}, at long, kind int, id long, number long").where("number IS NOT NULL")
+
+    def of(kind: int, column: str) -> F.Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(column)))
+
+    return dealt.groupBy(*_QUEUE, "number").agg(
+        of(_SEEN, "id").alias("incident_id"), F.timestamp_micros(of(_SEEN, "at")).alias("first_seen"),
+        of(_TICKET, "id").alias("line_id"), F.timestamp_micros(of(_TICKET, "at")).alias("issued_at")).select(
+            "incident_id", *_QUEUE, "first_seen", "line_id", "issued_at")

@@ -42,6 +42,20 @@ def test_outcomes_equal_choosing_in_turn(spark, minutes, incidents, tickets):
     assert 0 < sum(w[3] is not None for w in want.values()) < incidents
 
 
+def test_a_busy_hour_streams_through_small_batches(spark):
+    random.seed(3)
+    a, b = [[(k, 1, 38, START + datetime.timedelta(seconds=random.randrange(9000))) for k in range(n)] for n in (400, 300)]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 7)
+    try:
+        assert found(spark, a, b, 20) == chosen(a, b, 20)
+        got = outcomes.incident_outcomes(spark.createDataFrame(a, INCIDENT), spark.createDataFrame(b, TICKET))
+        assert "collect_list" not in got._jdf.queryExecution().toString()  # no row holds an hour or a history
+    finally:
+        spark.conf.set(size, usual)
+
+
 def test_both_ends_of_the_window_fit(spark):
     late, second = datetime.timedelta(hours=2), datetime.timedelta(microseconds=1)
     incidents = [(2, 1, 38, START), (1, 1, 38, START), (3, 1, 38, START + late + second), (4, 2, 38, START), (5, None, 38, START)]
