incident_outcomes: neighbouring sightings meet in wide grid cells

Symptom: Matching incidents to tickets shuffled 507 MB for 84 MB of input, half of it in the search for sightings close to each other.
Evidence: That search copied every block of sightings to the 27 small cells around it, 7.2 million rows for 266,000 blocks.
Fix: Blocks now meet in cells three times as wide and twice as long, so each goes to six or so; latitudes are compared before any distance.
Effect: at 1 GB of input CPU 1675 -> 1528 s, shuffle 7.18 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8411 -> 6975 s, shuffle 42.09 -> 20.31 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 10.74 GB, longest task 115 -> 100 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1964 -> 1356 s, shuffle 7.18 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,7 +5,7 @@ incident is everything that links connect.
 
 Sightings first fall into blocks: a fine grid cell in a short time slot.  All of a
 block are linked with each other, so a busy spot counts as a few blocks however
-many sightings it has.  Blocks meet their neighbours through a coarser grid.  Two
+many sightings it has.  Blocks meet their neighbours through a much wider grid.  Two
 blocks whose corners are all close enough are linked without a look at their
 sightings; only where that leaves two groups apart are sightings compared."""
 
@@ -29,6 +29,8 @@ MINUTES = 30
 # diagonal is half of that.  A slot is half as long as a link may last.
 _FINE = 3
 _SLOTS = 2
+# Blocks meet in cells as wide as three coarse ones, for as long as a link may last.
+_WIDE = 3
 _BLOCK = ["violation_code", "slot", "fine_row", "fine_col"]
 
 
@@ -50,14 +52,28 @@ def _in_blocks(seen: DataFrame, height: float, micros: int) -> DataFrame:
             .withColumn("fine_col", F.floor(F.col("longitude") / (_cell_width(F.col("row"), height) / _FINE))))
 
 
+def _column(longitude: str, height: float, further: float = 0) -> Column:
+    """Column of the wide grid in which the longitude, moved so many columns on, lies."""
+    return F.floor(F.col(longitude) / _cell_width(F.col("row"), _WIDE * height) + further)
+
+
+def _within_reach(blocks: DataFrame, height: float) -> DataFrame:
+    """Every block (columns a_*) once for each cell of the wide grid that its links may
+    reach, forward in time.  As the cells are wide, these are few."""
+    period = F.floor(F.col("slot") / _SLOTS)
+    a = blocks.select(*[F.col(c).alias(f"a_{c}") for c in blocks.columns], "violation_code", F.explode(F.sequence(period, period + 1)).alias("period"))
+    a = a.select("*", F.explode(F.sequence(F.floor((F.col("a_row") - 1) / _WIDE), F.floor((F.col("a_row") + 1) / _WIDE))).alias("row"))
+    # A block lies where its west end does, so to the west its own width counts too.
+    west, east = _column("a_longitude_min", height, -(1 + 1 / _FINE) / _WIDE), _column("a_longitude_max", height, 1 / _WIDE)
+    return a.select("*", F.explode(F.sequence(west, east)).alias("col"))
+
+
 def _neighbours(blocks: DataFrame, height: float, metres: float, micros: int) -> DataFrame:
     """Pairs of blocks (columns a_* and b_*) that may hold a link, each once, and
     whether they `surely` do, wherever in them the sightings are."""
-    b = blocks.select(*[F.col(c).alias(f"b_{c}") for c in blocks.columns], "violation_code", "slot", "row", F.floor(F.col("fine_col") / _FINE).alias("col"))
-    a = blocks.select(*[F.col(c).alias(f"a_{c}") for c in blocks.columns], "violation_code", F.explode(F.sequence(F.col("slot"), F.col("slot") + _SLOTS)).alias("slot"))
-    a = a.select("*", F.explode(F.sequence(F.col("a_row") - 1, F.col("a_row") + 1)).alias("row"))
-    width = _cell_width(F.col("row"), height)
-    a = a.select("*", F.explode(F.sequence(F.floor(F.col("a_longitude_min") / width) - 1, F.floor(F.col("a_longitude_max") / width) + 1)).alias("col"))
+    b = blocks.select(*[F.col(c).alias(f"b_{c}") for c in blocks.columns], "violation_code",
+                      F.floor(F.col("slot") / _SLOTS).alias("period"), F.floor(F.col("row") / _WIDE).alias("row"))
+    b = b.withColumn("col", _column("b_longitude_min", height))
 
     def span(c: str) -> Column:
         return F.greatest(f"a_{c}_max", f"b_{c}_max") - F.least(f"a_{c}_min", f"b_{c}_min")
@@ -69,8 +85,9 @@ def _neighbours(blocks: DataFrame, height: float, metres: float, micros: int) ->
         narrow = parallel(*[F.cos(F.radians(F.col(c))) for c in ("a_latitude_min", "a_latitude_max", "b_latitude_min", "b_latitude_max")])
         return F.lit(EARTH_RADIUS_M) * F.hypot(F.radians(extent("latitude")), F.radians(extent("longitude")) * narrow)
 
-    pairs = a.join(b, ["violation_code", "slot", "row", "col"]).where((F.col("a_slot") < F.col("b_slot")) | (F.col("a_block") < F.col("b_block")))
-    return (pairs.where((gap("at") <= micros) & (metres_of(gap, F.least) <= metres * 1.0001))
+    later = (F.col("a_slot") < F.col("b_slot")) | (F.col("a_slot") == F.col("b_slot")) & (F.col("a_block") < F.col("b_block"))
+    pairs = _within_reach(blocks, height).join(b, ["violation_code", "period", "row", "col"]).where(later)
+    return (pairs.where((gap("at") <= micros) & (gap("latitude") <= height) & (metres_of(gap, F.least) <= metres * 1.0001))
             .withColumn("surely", (span("at") <= micros) & (metres_of(span, F.greatest) <= metres * 0.9999)))
 
 
