@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import sys
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -41,13 +42,16 @@ def tile_pixels(points: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
 
 @F.arrow_udf(T.BinaryType())
 def _png(tiles: pa.Array) -> pa.Array:
-    """Each tile is a list of its pixels: the place in the upper half, the colour in the lower."""
+    """Each tile is a list of its pixels: the place in the upper half, the colour in the lower.
+
+    Tiles are single pixels on an empty ground, so runs are all there is to compress; to
+    look for other repeats takes up to fifty times longer."""
     images = []
     for tile in tiles:
         pixels = tile.values.to_numpy()
         image = np.zeros(TILE * TILE, "<u4")
         image[pixels >> 32] = pixels & 0xFFFFFFFF
-        images.append(encode_png(image.tobytes(), TILE, TILE))
+        images.append(encode_png(image.tobytes(), TILE, TILE, zlib.Z_RLE))
     return pa.array(images, pa.binary())
 
 

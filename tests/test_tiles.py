@@ -1,13 +1,14 @@
 """Tiles against placing every point at every zoom."""
 
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from curbwatch.operators import tiles
-from curbwatch.operators.geo import decode_png
+from curbwatch.operators.geo import decode_png, encode_png
 from curbwatch.plans import geo as plans
 
 
@@ -39,6 +40,16 @@ def test_images_show_the_pixels(spark):
     assert all((green == 0) == (weights[tuple(place)] == heaviest[place[0]]) for *place, green in drawn)
 
 
+def test_runs_are_enough_for_the_picture():
+    random = np.random.default_rng(4)
+    for pixels in (0, 1, 300, 60_000):
+        image = np.zeros(256 * 256, "<u4")
+        image[random.integers(0, image.size, pixels)] = random.integers(0, 1 << 32, pixels)
+        usual, runs = encode_png(image.tobytes(), 256, 256), encode_png(image.tobytes(), 256, 256, zlib.Z_RLE)
+        assert decode_png(runs) == decode_png(usual) == (256, 256, image.tobytes())
+        assert len(runs) < 1.01 * len(usual)
+
+
 def test_no_points(spark):
     none = spark.createDataFrame([], "x double, y double")
     assert tiles.tile_pixels(none).count() == 0 == tiles.tile_images(tiles.tile_pixels(none)).select(F.length("png")).count()
